@@ -340,3 +340,69 @@ def funding_summary_by_nature(spark: SparkSession, root: str) -> DataFrame:
     """Projects, programs and funders per nature of funding in STEM programs of the period."""
     s = Study.open(spark, root)
     return indicators.funding_summary(indicators.funders_in_scope(s.funders, s.programs, s.scope), "funding_nature")
+
+
+# --- stored repository -----------------------------------------------------
+
+ANALYST_SQL = """
+SELECT region, year, count(*) AS n_articles, count_if(is_funded) AS n_funded,
+       try_divide(count_if(is_funded), count(*)) AS funded_share
+FROM outputs
+WHERE year BETWEEN :start AND :end AND subtype = 'ARTIGO EM PERIODICO'
+  AND broad_area IN ('ENGENHARIAS', 'CIENCIAS EXATAS E DA TERRA')
+GROUP BY region, year
+"""
+
+
+def _repository_root(spark: SparkSession, out: str | None) -> str:
+    from participa.session import scratch_path
+
+    return out.rstrip("/") if out else scratch_path(spark, "repository")
+
+
+def ingest_programs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest the program extract into `out` (a fresh folder by default) and return the stored table."""
+    from participa.plans import repository
+
+    return repository.store_programs(spark, Study.open(spark, root).tables.programs, _repository_root(spark, out))
+
+
+def ingest_productions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest production extracts into `out` and return the stored table."""
+    from participa.plans import repository
+
+    return repository.store_productions(spark, Study.open(spark, root).tables.productions, _repository_root(spark, out))
+
+
+def ingest_authors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest author extracts against the ingested productions and return the stored authorships."""
+    from participa.plans import repository
+
+    tables = Study.open(spark, root).tables
+    target = _repository_root(spark, out)
+    productions = repository.store_productions(spark, tables.productions, target)
+    return repository.store_authorships(spark, tables.authors, productions, target)
+
+
+def ingest_funders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest funder extracts into `out` and return the stored table."""
+    from participa.plans import repository
+
+    return repository.store_funders(spark, Study.open(spark, root).tables.funders, _repository_root(spark, out))
+
+
+def build_repository(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest all extracts of `root` into the repository at `out` and return its outputs table."""
+    from participa.plans import repository
+
+    t = Study.open(spark, root).tables
+    return repository.build_repository(spark, t.programs, t.productions, t.authors, t.funders, _repository_root(spark, out))
+
+
+def query_repository(spark: SparkSession, root: str, sql: str = ANALYST_SQL, args=None, out: str | None = None) -> DataFrame:
+    """Build the repository from `root`, then run ad hoc SQL over it (by default funded STEM articles per region and year)."""
+    from participa.plans import repository
+
+    target = _repository_root(spark, out)
+    build_repository(spark, root, target)
+    return repository.query_repository(spark, target, sql, args if args is not None else {"start": 2021, "end": 2023})
