@@ -406,3 +406,54 @@ def query_repository(spark: SparkSession, root: str, sql: str = ANALYST_SQL, arg
     target = _repository_root(spark, out)
     build_repository(spark, root, target)
     return repository.query_repository(spark, target, sql, args if args is not None else {"start": 2021, "end": 2023})
+
+
+# --- program history -------------------------------------------------------
+
+
+def program_grade_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals of each program's grade and modality."""
+    from participa.operators import history
+
+    return history.program_grade_history(Study.open(spark, root).programs)
+
+
+# --- co-authorship network -------------------------------------------------
+
+
+def _coauthor_inputs(spark: SparkSession, root: str):
+    from participa.operators import network
+
+    s = Study.open(spark, root)
+    authorships = consolidate.consolidate_authorships(s.authors, s.articles)
+    return s, authorships, network
+
+
+def coauthor_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of persons sharing STEM articles, with how many and since when."""
+    _, authorships, network = _coauthor_inputs(spark, root)
+    return network.coauthor_edges(authorships)
+
+
+def coauthor_degree(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct co-authors and articles per person."""
+    _, authorships, network = _coauthor_inputs(spark, root)
+    return network.coauthor_degree(authorships, network.coauthor_edges(authorships))
+
+
+def coauthor_gender_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Co-authorship pairs by the genders of the two persons."""
+    s, authorships, network = _coauthor_inputs(spark, root)
+    return network.coauthor_gender_mix(network.coauthor_edges(authorships), indicators.person_genders(s.authorships))
+
+
+def coauthor_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank centrality of each person in the co-authorship network."""
+    _, authorships, network = _coauthor_inputs(spark, root)
+    return network.pagerank(authorships.select("person_key"), network.coauthor_edges(authorships))
+
+
+def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of collaborating persons."""
+    _, authorships, network = _coauthor_inputs(spark, root)
+    return network.connected_components(authorships.select("person_key"), network.coauthor_edges(authorships))
