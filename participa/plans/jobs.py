@@ -457,3 +457,13 @@ def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected groups of collaborating persons."""
     _, authorships, network = _coauthor_inputs(spark, root)
     return network.connected_components(authorships.select("person_key"), network.coauthor_edges(authorships))
+
+
+def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the repository from `root`, then recompute and store every dashboard indicator from it."""
+    from participa.plans import repository
+
+    target = _repository_root(spark, out)
+    build_repository(spark, root, target)
+    labels = Study.open(spark, root).tables.name_labels
+    return repository.refresh_dashboard(spark, target, labels, f"{target}/indicators")

@@ -234,3 +234,111 @@ def merge_production_revisions(spark: SparkSession, table_path: str, batch: Data
         write_quarantine(result.quarantine, quarantine_path)
     upsert(spark, table_path, result.kept, ["production_id"], production_order)
     return read_table(spark, table_path, PRODUCTION_COLUMNS)
+
+
+def repository_tables(spark: SparkSession, root: str, name_labels: DataFrame):
+    """The stored tables as source tables of a study (ingestion is idempotent, so deriving again is safe)."""
+    from participa.sources.tables import SourceTables
+
+    authorships = read_table(spark, f"{root}/authorships")
+    authors = authorships.select(
+        "production_id",
+        "person_id",
+        "year",
+        "program_id",
+        "author_order",
+        F.when(F.col("person_id").isNull(), F.substring("person_key", 3, 1 << 30)).otherwise(F.col("author_name")).alias("author_name"),
+        "link_type",
+        "degree_level",
+        "author_area",
+        F.lit(None).cast("timestamp").alias("extracted_at"),
+    )
+    return SourceTables(
+        programs=read_table(spark, f"{root}/programs", PROGRAM_COLUMNS),
+        productions=read_table(spark, f"{root}/productions", PRODUCTION_COLUMNS),
+        authors=authors,
+        funders=read_table(spark, f"{root}/funders", FUNDER_COLUMNS),
+        name_labels=name_labels,
+    )
+
+
+DASHBOARD_INDICATORS = (
+    "state_panel",
+    "programs_by_state",
+    "articles_by_state",
+    "articles_by_state_year",
+    "articles_by_year",
+    "period_trend",
+    "year_over_year",
+    "regional_share",
+    "region_group_share",
+    "map_intensity",
+    "state_inequality",
+    "programs_vs_articles",
+    "programs_articles_fit",
+    "rank_states",
+    "gender_participation_authorship",
+    "gender_participation_person",
+    "gender_participation_article",
+    "female_share_by_state",
+    "female_share_by_region",
+    "female_share_by_year",
+    "female_share_by_state_year",
+    "female_share_extremes",
+    "participation_profile",
+    "unknown_gender_by_state",
+    "output_by_grade",
+    "output_by_program_size",
+    "dashboard_cube",
+)
+
+
+def refresh_dashboard(spark: SparkSession, root: str, name_labels: DataFrame, out: str) -> DataFrame:
+    """Recompute every dashboard indicator from the repository at `root` and store each under `out/<name>`.
+
+    Returns one row per indicator with the number of rows stored. All
+    indicators share one study, so the name model is fitted once.
+    """
+    from participa.operators import indicators
+    from participa.plans.study import Study
+
+    s = Study(spark, repository_tables(spark, root, name_labels))
+    years = s.scope.years
+    by_state_year = indicators.articles_by_state_year(s.articles, s.articles_per_state, years)
+    pva = indicators.programs_vs_articles(s.states, s.articles_per_state)
+    frames = {
+        "state_panel": indicators.state_panel(s.states, s.articles_per_state, s.shares_per_state),
+        "programs_by_state": s.states,
+        "articles_by_state": s.articles_per_state,
+        "articles_by_state_year": by_state_year,
+        "articles_by_year": indicators.articles_by_year(s.articles, years),
+        "period_trend": indicators.period_trend(by_state_year),
+        "year_over_year": indicators.year_over_year(indicators.articles_by_year(s.articles, years), by_state_year),
+        "regional_share": indicators.regional_share(s.articles_per_state),
+        "region_group_share": indicators.region_group_share(s.articles),
+        "map_intensity": indicators.map_intensity(s.articles_per_state),
+        "state_inequality": indicators.state_inequality(s.articles_per_state),
+        "programs_vs_articles": pva,
+        "programs_articles_fit": indicators.programs_articles_fit(pva),
+        "rank_states": indicators.rank_states(pva),
+        "gender_participation_authorship": indicators.gender_participation(s.authorships, "authorship"),
+        "gender_participation_person": indicators.gender_participation(s.authorships, "person"),
+        "gender_participation_article": indicators.gender_participation(s.authorships, "article"),
+        "female_share_by_state": s.shares_per_state,
+        "female_share_by_region": indicators.female_share_by_region(s.authorships, s.articles_per_state),
+        "female_share_by_year": indicators.female_share_by_year(s.authorships, years),
+        "female_share_by_state_year": indicators.female_share_by_state_year(s.authorships, s.articles_per_state, years),
+        "female_share_extremes": indicators.female_share_extremes(s.shares_per_state),
+        "participation_profile": indicators.participation_profile(s.authorships),
+        "unknown_gender_by_state": indicators.unknown_gender_by_state(s.authorships, s.articles_per_state),
+        "output_by_grade": indicators.output_by_grade(s.programs, s.articles, s.scope),
+        "output_by_program_size": indicators.output_by_program_size(indicators.program_sizes(s.programs, s.latest, s.authors, s.scope), s.articles),
+        "dashboard_cube": indicators.dashboard_cube(s.articles, s.authorships),
+    }
+    for name in DASHBOARD_INDICATORS:
+        frames[name].write.mode("overwrite").parquet(f"{out}/{name}")
+    counts = [spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("indicator"), F.count(F.lit(1)).alias("n_rows")) for name in DASHBOARD_INDICATORS]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result.groupBy("indicator").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
