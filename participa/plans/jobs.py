@@ -467,3 +467,13 @@ def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None) ->
     build_repository(spark, root, target)
     labels = Study.open(spark, root).tables.name_labels
     return repository.refresh_dashboard(spark, target, labels, f"{target}/indicators")
+
+
+# --- record matching -------------------------------------------------------
+
+
+def near_duplicate_titles(spark: SparkSession, root: str, threshold: float = 0.6) -> DataFrame:
+    """Pairs of productions whose titles are near copies (word-bigram Jaccard >= threshold)."""
+    from participa.operators import matching
+
+    return matching.near_duplicate_titles(Study.open(spark, root).latest, threshold)
