@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from participa.operators import cleaning, consolidate, gender, indicators
+from participa.operators import cleaning, consolidate, entities, gender, indicators
 from participa.plans.study import Study
 
 # --- cleaning --------------------------------------------------------------
@@ -477,3 +477,16 @@ def near_duplicate_titles(spark: SparkSession, root: str, threshold: float = 0.6
     from participa.operators import matching
 
     return matching.near_duplicate_titles(Study.open(spark, root).latest, threshold)
+
+
+# --- entity resolution -----------------------------------------------------
+
+
+def funder_name_canonical(spark: SparkSession, root: str) -> DataFrame:
+    """Every reported funder spelling mapped to one canonical funder."""
+    return entities.canonical_funders(Study.open(spark, root).tables.funders)
+
+
+def author_disambiguation(spark: SparkSession, root: str) -> DataFrame:
+    """Every author row without a person id resolved to a known or a new person."""
+    return entities.disambiguate_authors(Study.open(spark, root).tables.authors)
