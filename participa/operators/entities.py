@@ -347,3 +347,28 @@ def disambiguate_authors(authors: DataFrame) -> DataFrame:
         F.coalesce(person.cast("string"), F.when(F.col("anchor").isNotNull(), new_label)).alias("resolved_person"),
         method.alias("method"),
     )
+
+
+def funding_by_canonical_funder(funders: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Distinct projects, programs, institutions and spellings per canonical funder.
+
+    `funders` are funding links (any spelling of `funder_name`, cleaned or
+    raw); `canonical` is the output of `canonical_funders`. Both sides meet
+    on the compact key, which cleaning leaves unchanged, so the map has one
+    row per compact spelling. Links whose name has no letter or digit fall
+    in the group with a NULL funder.
+    """
+    compact = F.array_join(_tokens(F.col("funder_name")), "")
+    mapping = (
+        canonical.where(F.col("funder_id").isNotNull())
+        .select(compact.alias("compact"), "funder_id", "canonical_name", "canonical_acronym")
+        .distinct()
+    )
+    keyed = funders.withColumn("compact", compact).join(mapping, "compact", "left")
+    return keyed.groupBy("funder_id", "canonical_name", "canonical_acronym").agg(
+        F.count_distinct("program_id", "project_id").cast("bigint").alias("n_projects"),
+        F.count_distinct("program_id").cast("bigint").alias("n_programs"),
+        F.count_distinct("institution").cast("bigint").alias("n_institutions"),
+        F.count_distinct("funder_name").cast("bigint").alias("n_spellings"),
+        F.count(F.lit(1)).cast("bigint").alias("n_links"),
+    )

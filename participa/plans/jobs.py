@@ -490,3 +490,10 @@ def funder_name_canonical(spark: SparkSession, root: str) -> DataFrame:
 def author_disambiguation(spark: SparkSession, root: str) -> DataFrame:
     """Every author row without a person id resolved to a known or a new person."""
     return entities.disambiguate_authors(Study.open(spark, root).tables.authors)
+
+
+def funding_summary_by_canonical_funder(spark: SparkSession, root: str) -> DataFrame:
+    """Projects, programs and institutions funded per canonical funder in STEM programs of the period."""
+    s = Study.open(spark, root)
+    in_scope = indicators.funders_in_scope(s.funders, s.programs, s.scope)
+    return entities.funding_by_canonical_funder(in_scope, entities.canonical_funders(s.tables.funders))

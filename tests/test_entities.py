@@ -215,3 +215,35 @@ def test_known_matches_agree_with_a_scan(spark, sf0001):
         assert expected[(r.production_id, r.author_order)] == {r.person_id}
     unique = {k for k, v in expected.items() if len(v) == 1}
     assert unique == {(r.production_id, r.author_order) for r in got}
+
+
+def test_funding_per_canonical_funder_matches_a_direct_count(spark, sf001):
+    s = Study.open(spark, sf001)
+    from participa.operators import indicators
+
+    in_scope = indicators.funders_in_scope(s.funders, s.programs, s.scope)
+    canonical = entities.canonical_funders(s.tables.funders)
+    got = {r.funder_id: r for r in entities.funding_by_canonical_funder(in_scope, canonical).collect()}
+    by_compact = {"".join(_compact_words(r.funder_name)): r.funder_id for r in canonical.collect() if r.funder_id is not None}
+    want: dict = {}
+    links = in_scope.select("funder_name", "program_id", "project_id", "institution").collect()
+    for r in links:
+        fid = by_compact.get("".join(_compact_words(r.funder_name)))
+        w = want.setdefault(fid, {"projects": set(), "programs": set(), "inst": set(), "names": set(), "links": 0})
+        w["projects"].add((r.program_id, r.project_id))
+        w["programs"].add(r.program_id)
+        if r.institution is not None:
+            w["inst"].add(r.institution)
+        w["names"].add(r.funder_name)
+        w["links"] += 1
+    assert set(got) == set(want)
+    for fid, w in want.items():
+        g = got[fid]
+        assert (g.n_projects, g.n_programs, g.n_institutions, g.n_spellings, g.n_links) == (
+            len({p for p in w["projects"] if None not in p}),
+            len({p for p in w["programs"] if p is not None}),
+            len(w["inst"]),
+            len(w["names"]),
+            w["links"],
+        )
+    assert sum(g.n_links for g in got.values()) == len(links)
