@@ -277,10 +277,14 @@ def disambiguate_authors(authors: DataFrame) -> DataFrame:
     # folder, so later steps read the parsed columns instead of re-deriving them.
     checkpoint_root(authors.sparkSession)
     spellings = parse_author_names(authors.where(F.col("author_name").isNotNull()).select("author_name").distinct()).checkpoint()
-    parsed = authors.join(spellings, "author_name", "left")
-
+    # Persons with an id contribute each (person, program, spelling) once; only
+    # the id-less rows are joined to the parsed names row by row.
     known = (
-        parsed.where(F.col("person_id").isNotNull() & F.col("surname").isNotNull())
+        authors.where(F.col("person_id").isNotNull() & F.col("author_name").isNotNull())
+        .select("person_id", "program_id", "author_name")
+        .distinct()
+        .join(spellings, "author_name")
+        .where(F.col("surname").isNotNull())
         .select("person_id", "program_id", "surname", "given")
         .distinct()
     )
@@ -292,7 +296,7 @@ def disambiguate_authors(authors: DataFrame) -> DataFrame:
 
     # A name form is a surname with its given names; `form` names it uniquely.
     form_id = F.concat_ws("|", F.col("surname"), F.array_join(F.col("given"), " "))
-    open_rows = parsed.where(F.col("person_id").isNull()).withColumn("key", _lookup_key(F.col("given"))).withColumn(
+    open_rows = authors.where(F.col("person_id").isNull()).join(spellings, "author_name", "left").withColumn("key", _lookup_key(F.col("given"))).withColumn(
         "form", F.when(F.col("surname").isNotNull() & F.col("key").isNotNull(), form_id)
     )
     forms = open_rows.where(F.col("form").isNotNull()).select("form", "surname", "given", "key").distinct()
