@@ -2,9 +2,10 @@
 
 Each derived frame is a logical plan built once per study and shared by the
 indicators that need it; nothing is computed until a caller runs an action.
-The only eager step is fitting the name model, which is kept per study (and
-per source folder within a process) so that the indicators built on the
-same tables score names with one forest.
+The eager steps are fitting the name model and scoring the distinct first
+names with it; both are kept per study (and per source folder within a
+process) so that the indicators built on the same tables share one forest
+and one table of name genders.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from participa.operators import cleaning, consolidate, gender, indicators
 from participa.operators.consolidate import Scope
+from participa.session import checkpoint_root
 from participa.sources.tables import SourceTables
 
 
@@ -34,6 +36,7 @@ class ModelParams:
 
 
 _MODELS: dict[tuple, PipelineModel] = {}
+_NAME_GENDERS: dict[tuple, DataFrame] = {}
 
 
 @dataclass
@@ -131,7 +134,21 @@ class Study:
 
     @cached_property
     def name_genders(self) -> DataFrame:
-        return gender.name_genders(self.labeled_names, self.predictions)
+        """Gender per distinct first name, checkpointed once per source folder and session.
+
+        The table has one row per distinct first name, so it stays small as
+        the author rows grow. Checkpointing it cuts the lineage of name
+        extraction and forest scoring, which every gender indicator would
+        otherwise repeat, and a lost executor reloads it instead of rescoring.
+        """
+        key = (self.spark.sparkContext.applicationId, self.source_id, self.model_params) if self.source_id else None
+        if key is not None and key in _NAME_GENDERS:
+            return _NAME_GENDERS[key]
+        checkpoint_root(self.spark)
+        table = gender.name_genders(self.labeled_names, self.predictions).checkpoint()
+        if key is not None:
+            _NAME_GENDERS[key] = table
+        return table
 
     @cached_property
     def gendered_authors(self) -> DataFrame:
