@@ -100,7 +100,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-5,
-    max_iterations: int = 200,
     partitions: int | None = None,
 ) -> DataFrame:
     """Stationary PageRank of an undirected, unweighted graph (each edge links both ways).
@@ -108,11 +107,14 @@ def pagerank(
     rank(v) = (1 - d)/N + d * (sum over neighbours u of rank(u)/deg(u) + D/N),
     with D the total rank of nodes without edges. Iterates until the
     largest relative change of a rank is below `tolerance`; the distance to
-    the fixed point is then at most about d/(1 - d) times that.
+    the fixed point is then at most about d/(1 - d) times that. Each round
+    shrinks the distance by the factor d, so the loop ends for every d below 1.
 
     Links are hash-partitioned by source once and the ranks by node with
     the same partition count, so each round joins without moving the links.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     spark = nodes.sparkSession
     checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -130,7 +132,7 @@ def pagerank(
     nodes_flagged = nodes_flagged.repartition(parts, "node").checkpoint()
     ranks = nodes_flagged.select("node", "isolated", F.lit(1.0 / n).alias("rank")).repartition(parts, "node").checkpoint()
     dangling = ranks.where("isolated").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
+    while True:
         contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = (
@@ -154,42 +156,44 @@ def pagerank(
     return ranks.select(F.col("node").alias("person_key"), "rank")
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+def star_components(links: DataFrame) -> DataFrame:
+    """Root of every linked node: from pairs (u, v) of any orderable ids to rows (node, root).
 
+    The root is the least node reachable. Alternates the large-star and
+    small-star rounds of Kiveris et al., "Connected Components in MapReduce
+    and Beyond" (SoCC 2014), until a round leaves the edge set as it was; it
+    then is a star from each node to the root of its component. Every step is
+    a grouped minimum and a join, so no neighbour list is collected into one
+    task. Links of a node with itself are ignored.
+    """
+    checkpoint_root(links.sparkSession)
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component of every node: the least node (string order) reachable from it, and the component's size.
+    def settled(edges: DataFrame) -> tuple[DataFrame, tuple]:
+        """The edges, cut from their lineage, with a count and an order-free digest to compare rounds by."""
+        kept = edges.distinct().checkpoint()
+        digest = kept.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        return kept, tuple(digest)
 
-    Alternates the large-star and small-star rounds of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), until the
-    edge set stops changing; it then is a star from each node to the
-    least node of its component. Every step is a grouped minimum and a join,
-    so no neighbour list is ever collected into one task.
-    """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    current = edges.select(F.col("person_a").alias("u"), F.col("person_b").alias("v")).where(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        both = current.select("u", "v").unionAll(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    current, digest = settled(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v")))
+    while digest[0]:
+        both = current.unionAll(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        oriented = large.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).distinct()
-        small_min = oriented.groupBy("hi").agg(F.min("lo").alias("m"))
-        spokes = oriented.join(small_min, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
-        centers = small_min.select(F.col("hi").alias("a"), F.col("m").alias("b"))
-        nxt = (
-            spokes.unionAll(centers)
-            .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-            .distinct()
-            .checkpoint()
-        )
-        done = _same_edges(nxt, current)
-        current = nxt
-        if done:
+        hung = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        least = hung.groupBy("hi").agg(F.min("lo").alias("m"))
+        spokes = hung.join(least, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
+        stars = spokes.unionAll(least.select(F.col("hi").alias("a"), F.col("m").alias("b")))
+        before = digest
+        current, digest = settled(stars.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")))
+        if digest == before:
             break
+    spokes = current.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    return spokes.unionAll(current.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component of every node: the least node (string order) reachable from it, and the component's size."""
     ids = nodes.select(F.col("person_key").alias("node")).distinct()
-    parent = current.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    parent = star_components(edges.select(F.col("person_a").alias("u"), F.col("person_b").alias("v")))
     labeled = ids.join(parent, "node", "left").select(F.col("node").alias("person_key"), F.coalesce("root", "node").alias("component"))
     sizes = labeled.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return labeled.join(sizes, "component").select("person_key", "component", "component_size")
