@@ -6,11 +6,13 @@ places, ranks them for coordinate k. The coordinates of a shingle are therefore
 neighbouring entries of one table. Bands of coordinates propose pairs, and a pair links
 only if the full shingle sets are similar enough.
 
-Documents with equal shingle sets are one node. To link a large group without
-listing its pairs, each node is first compared with the leader of its buckets; what
-is then already connected needs no further comparison, and rounds with other
-leaders follow while they link anything. Only pairs of a bucket that are still
-apart are then compared directly, which makes the result complete.
+Documents with equal shingle sets are one node. Two sets share at most the shingles that
+each has in common with any other document, so a copy with many changes of its own is
+known to have no link without being compared. To link a large group without listing its
+pairs, each node is first compared with the leader of its buckets, the one with the
+fewest shingles of its own; rounds with other leaders follow while they link anything.
+Only pairs of a bucket that are still apart and could be similar enough are then
+compared directly, which makes the result complete.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from participa.llm.corpus import given_id, id_of, stored, text_of
@@ -71,24 +73,31 @@ def _connect(texts: DataFrame, buckets: DataFrame, shingle_words: int, percent:
     sets = stored(
         texts.join(members, "id").dropDuplicates(["id"]).mapInArrow(lambda it: _sets(it, shingle_words), "node long, shingles binary"), "shingle-sets"
     )
+    own = (
+        sets.mapInArrow(_single_shingles, "shingle long, node long")
+        .groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("sets"), F.min("node").alias("node"))
+        .where("sets = 1")
+        .groupBy("node")
+        .agg(F.count(F.lit(1)).alias("own"))
+    )
+    buckets = buckets.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+    buckets = stored(_hopeful(buckets, percent), "buckets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs (u, v) whose full sets are similar enough."""
         left, right = sets.toDF("u", "set_u"), sets.toDF("v", "set_v")
-        return pairs.join(left, "u").join(right, "v").mapInArrow(lambda it: _similar(it, percent), "u long, v long")
+        return stored(pairs.join(left, "u").join(right, "v").mapInArrow(lambda it: _similar(it, percent), "u long, v long"), "links")
 
-    links = stored(confirmed(_leaders(buckets.withColumn("root", F.col("node")), 0, percent)), "links")
-    roots = star_components(links)
-    turn = 1
+    links = confirmed(_leaders(buckets.withColumn("root", F.col("node")), 0, percent))
+    roots, turn = star_components(links), 1
     while True:
-        placed = buckets.join(roots.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left").select(
-            "bucket", "node", "n", F.coalesce("root", "node").alias("root")
-        )
+        placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = placed.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count(F.lit(1)).alias("size")).where("a < b")
         placed = stored(placed.join(split.select("bucket", "size"), "bucket"), "apart")
-        # Small buckets can be settled by direct comparison; large ones get another leader while that still links.
+        # Small buckets are settled by direct comparison; large ones get another leader while that still links.
         large = placed.where("size > 64")
-        more = stored(confirmed(_leaders(large, turn, percent)), "links") if not large.isEmpty() else None
+        more = None if large.isEmpty() else confirmed(_leaders(large, turn, percent))
         if more is None or more.isEmpty():
             break
         links = links.unionAll(more)
@@ -96,23 +105,32 @@ def _connect(texts: DataFrame, buckets: DataFrame, shingle_words: int, percent:
         turn += 1
     a, b = placed.alias("a"), placed.alias("b")
     apart = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
-    pairs = a.join(b, apart & _sizes_fit(F.col("a.n"), F.col("b.n"), percent)).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
-    last = stored(confirmed(pairs), "links")
+    possible = _can_match(F.col("a.n"), F.col("a.common"), F.col("b.n"), F.col("b.common"), percent)
+    pairs = a.join(b, apart & possible).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+    last = confirmed(pairs)
     return roots if last.isEmpty() else star_components(links.unionAll(last))
 
 
-def _sizes_fit(a, b, percent: int):
-    """Sets whose sizes differ more than this cannot reach the similarity."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _can_match(n_a: Column, common_a: Column, n_b: Column, common_b: Column, percent: int) -> Column:
+    """Whether two sets could be similar enough, from their sizes and the shingles they share with any set."""
+    most = F.least(common_a, common_b)
+    return 100 * most >= percent * (n_a + n_b - most)
+
+
+def _hopeful(buckets: DataFrame, percent: int) -> DataFrame:
+    """Bucket members that could be similar enough to some set as large as the bucket's smallest."""
+    least = buckets.groupBy("bucket").agg(F.min("n").alias("least"))
+    other = F.greatest("least", "common")
+    return buckets.join(least, "bucket").where(_can_match(F.col("n"), F.col("common"), other, other, percent)).drop("least")
 
 
 def _leaders(buckets: DataFrame, turn: int, percent: int) -> DataFrame:
     """One pair per node: with the first leader among its buckets that it isn't connected to yet."""
-    rank = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-    leads = buckets.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "root", "n")).alias("lead"))
+    rank = (F.col("n") - F.col("common")) / F.col("n") if turn == 0 else F.xxhash64("node", F.lit(turn)).cast("double")
+    leads = buckets.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "root", "n", "common")).alias("lead"))
     return (
         buckets.join(leads, "bucket")
-        .where((F.col("root") != F.col("lead.root")) & _sizes_fit(F.col("n"), F.col("lead.n"), percent))
+        .where((F.col("root") != F.col("lead.root")) & _can_match(F.col("n"), F.col("common"), F.col("lead.n"), F.col("lead.common"), percent))
         .groupBy(F.col("node").alias("u"))
         .agg(F.min(F.struct("lead.rank", "lead.node")).alias("lead"))
         .select("u", F.col("lead.node").alias("v"))
@@ -175,6 +193,14 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": batch.column("id"), "shingles": binary_array(np.concatenate(sets).view(np.uint8), ends)})
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per shingle of each set."""
+    for batch in row_blocks(batches, "shingles"):
+        data, offsets = text_bytes(batch.column("shingles"))
+        nodes = batch.column("node").to_numpy(zero_copy_only=False)
+        yield pa.record_batch({"shingle": data.view(np.int64), "node": np.repeat(nodes, np.diff(offsets) // 8)})
+
+
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = []
