@@ -10,8 +10,9 @@ import numpy as np
 
 # White space as the library's patterns have it. No token runs from a visible character
 # into white space, so a text may be cut there and its pieces encoded apart.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_UNLIKE = re.compile("[\x1c-\x1fΣ]")
 # Pieces remembered per Python worker, and their characters: about 150 MB.
 _MOST_PIECES, _MOST_CHARACTERS = 700_000, 20_000_000
 
@@ -34,9 +35,15 @@ class CachedTokenizer:
 
         self._encode = Tokenizer.from_file(path).encode_batch_fast
         self._separator = next((s for s in ("\n", " | ") if len(self._ids(s)) == 1), None)
+        # Where neither white space nor case matters, words without them are the pieces.
+        self._plain = all(self._ids(a).tolist() == self._ids(b).tolist() for a, b in ((" \n", ""), ("\nÉa ", "éa"), ("A", "a")))
         self._known: dict[str, bytes] = {}
         self._characters = 0
 
+    def _pieces(self, text: str) -> list[str]:
+        # Python takes \x1c-\x1f for white space, and lowers a sigma by its place in the word.
+        return text.lower().split() if self._plain and not _UNLIKE.search(text) else _PIECE.findall(text)
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._encode([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
@@ -58,7 +65,7 @@ class CachedTokenizer:
         self._characters += sum(map(len, pieces))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        pieces = [_PIECE.findall(t) for t in texts]
+        pieces = [self._pieces(t) for t in texts]
         new = list({p for text in pieces for p in text}.difference(self._known))
         if new:
             if len(self._known) > _MOST_PIECES or self._characters > _MOST_CHARACTERS:
