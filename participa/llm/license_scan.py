@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from participa.llm.corpus import given_id, id_of, text_of
+from participa.llm.corpus import given_id, id_of, stored, text_of
 
 RUN = 3
 # Letters and digits, and everything outside ASCII.
@@ -72,6 +72,7 @@ def license_notices(
     diagonals = found.groupBy("id", "label", "exact", "runs", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.min("at").alias("from"), F.max("at").alias("to"), F.collect_set("place").alias("places")
     )
+    diagonals = stored(diagonals, "license-diagonals")  # read twice below; the words are searched once
     whole = diagonals.where("exact and size(places) = runs").select(
         "id", "label", "exact", F.col("from").alias("first_word"), (F.col("to") + RUN - 1).alias("last_word"), F.lit(1.0).alias("share")
     )

@@ -11,8 +11,8 @@ each has in common with any other document, so a copy with many changes of its o
 known to have no link without being compared. To link a large group without listing its
 pairs, each node is first compared with the leader of its buckets, the one with the
 fewest shingles of its own; rounds with other leaders follow while they link anything.
-Only pairs of a bucket that are still apart and could be similar enough are then
-compared directly, which makes the result complete.
+What is still apart then is joined exactly, by rare shingles: if two sets are similar enough, the
+first shingle they share, counted from the rarest, comes early in both.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from participa.llm.corpus import given_id, id_of, stored, text_of
@@ -103,10 +103,9 @@ def _connect(texts: DataFrame, buckets: DataFrame, shingle_words: int, percent:
         links = links.unionAll(more)
         roots = star_components(links)
         turn += 1
-    a, b = placed.alias("a"), placed.alias("b")
-    apart = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
-    possible = _can_match(F.col("a.n"), F.col("a.common"), F.col("b.n"), F.col("b.common"), percent)
-    pairs = a.join(b, apart & possible).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+    apart = placed.select("node", "n", "root").distinct()
+    shingles = sets.join(apart.select("node"), "node", "left_semi").mapInArrow(_single_shingles, "shingle long, node long")
+    pairs = _share_rare_shingles(shingles, apart, percent)
     last = confirmed(pairs)
     return roots if last.isEmpty() else star_components(links.unionAll(last))
 
@@ -117,6 +116,30 @@ def _can_match(n_a: Column, common_a: Column, n_b: Column, common_b: Column, per
     return 100 * most >= percent * (n_a + n_b - most)
 
 
+def _share_rare_shingles(shingles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) of different roots that may be similar enough.
+
+    With t the similarity asked for, sets of sizes a and b share t / (1 + t) * (a + b) shingles. Their
+    first common shingle, rarest first, therefore has at least as many from it on in both.
+    """
+    share = percent / (100 + percent) - 1e-9
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    ranked = shingles.join(counts, "shingle").join(nodes, "node")
+    from_here = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("sets"), "shingle"))
+    ranked = ranked.select("shingle", "node", "n", "root", from_here.alias("left")).where(F.col("left") >= percent / 100 * F.col("n") - 1e-6)
+
+    def mixed(rows: DataFrame) -> DataFrame:
+        """Shingles that still have more than one root, with the least size among their sets."""
+        held = rows.groupBy("shingle").agg(F.min("n").alias("least"), F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
+        return rows.drop("least").join(held.select("shingle", "least"), "shingle")
+
+    early = mixed(mixed(ranked).where(F.col("left") >= share * (F.col("n") + F.col("least"))))
+    a, b = early.alias("a"), early.alias("b")
+    enough = F.least("a.left", "b.left") >= share * (F.col("a.n") + F.col("b.n"))
+    both = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
+    return a.join(b, both & enough).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+
+
 def _hopeful(buckets: DataFrame, percent: int) -> DataFrame:
     """Bucket members that could be similar enough to some set as large as the bucket's smallest."""
     least = buckets.groupBy("bucket").agg(F.min("n").alias("least"))
