@@ -139,9 +139,10 @@ def period_trend(series: DataFrame, value: str = "n_articles", by: Sequence[str]
 
 def year_over_year(by_year: DataFrame, by_state_year: DataFrame, value: str = "n_articles") -> DataFrame:
     """Change from the previous year, nationally (uf NULL) and per state, over gap-filled series."""
-    national = by_year.select(F.lit(None).cast("string").alias("uf"), "year", value)
-    series = national.unionByName(by_state_year.select("uf", "year", value))
-    prev = F.lag(value).over(Window.partitionBy("uf").orderBy("year"))
+    # A state may be missing its code too; the flag keeps it apart from the national series.
+    national = by_year.select(F.lit(True).alias("national"), F.lit(None).cast("string").alias("uf"), "year", value)
+    series = national.unionByName(by_state_year.select(F.lit(False).alias("national"), "uf", "year", value))
+    prev = F.lag(value).over(Window.partitionBy("national", "uf").orderBy("year"))
     with_prev = series.withColumn("prev_articles", prev.cast("bigint"))
     return with_prev.select(
         "uf",

@@ -247,10 +247,10 @@ FROM (SELECT uf, CAST(regr_slope(n_articles, year) AS DOUBLE) AS slope, CAST(cou
 
 YEAR_OVER_YEAR = (
     _with(*STATE_BASE, ABSY, ABY)
-    + """, series AS (SELECT CAST(NULL AS VARCHAR) AS uf, year, n_articles FROM aby UNION ALL SELECT uf, year, n_articles FROM absy)
+    + """, series AS (SELECT TRUE AS national, CAST(NULL AS VARCHAR) AS uf, year, n_articles FROM aby UNION ALL SELECT FALSE, uf, year, n_articles FROM absy)
 SELECT uf, year, n_articles, prev_articles, CAST(n_articles - prev_articles AS BIGINT) AS abs_change,
   CASE WHEN prev_articles <> 0 THEN CAST((n_articles - prev_articles) / prev_articles AS DOUBLE) END AS rel_change
-FROM (SELECT *, CAST(lag(n_articles) OVER (PARTITION BY uf ORDER BY year) AS BIGINT) AS prev_articles FROM series)"""
+FROM (SELECT *, CAST(lag(n_articles) OVER (PARTITION BY national, uf ORDER BY year) AS BIGINT) AS prev_articles FROM series)"""
 )
 
 REGION_GROUP_SHARE = (
