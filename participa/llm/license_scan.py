@@ -51,6 +51,16 @@ def license_notices(
     one place. Missing and empty texts have no places; a missing id counts as the
     smallest; rows that repeat a whole row share their places.
     """
+    votes = _diagonals(docs, phrases, notices, id_column, text_column)
+    return _places(votes, least_share, shift).withColumn("id", given_id("id", id_column)).drop("n_words").withColumnRenamed("id", id_column)
+
+
+def _diagonals(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str], id_column: str, text_column: str) -> DataFrame:
+    """Votes per document, license text and diagonal; and for every document one row without a label.
+
+    The row without a label keeps the number of words and of equal rows, so
+    that the texts are split into words only once.
+    """
     known = {**{k: (True, v.split()) for k, v in phrases.items()}, **{k: (False, v.split()) for k, v in notices.items()}}
     if sum(len(words) for _, words in known.values()) > MOST_WORDS:
         raise ValueError(f"the license texts may have {MOST_WORDS} words together")
@@ -59,44 +69,52 @@ def license_notices(
     runs = [
         (label, exact, len(words) - RUN + 1, i, " ".join(words[i : i + RUN])) for label, (exact, words) in known.items() for i in range(len(words) - RUN + 1)
     ]
+    # Each document ends with an empty run, which finds this row.
+    runs.append((None, None, None, 0, ""))
     templates = docs.sparkSession.createDataFrame(runs, "label string, exact boolean, runs int, place int, run string")
     words = docs.select(id_of(id_column).alias("id"), _words(text_of(text_column)).alias("words"))
     last = F.size("words") - RUN
+    in_order = F.transform(F.sequence(F.lit(0), F.greatest(last + 1, F.lit(0))), lambda i: F.when(i > last, "").otherwise(_run(F.col("words"), i)))
     found = (
-        words.where(last >= 0)
-        .select("id", F.posexplode(F.transform(F.sequence(F.lit(0), last), lambda i: _run(F.col("words"), i))).alias("at", "run"))
+        # The outer form, because the other one computes the runs once more to filter out empty arrays.
+        words.select("id", F.size("words").cast("bigint").alias("n_words"), F.posexplode_outer(in_order).alias("at", "run"))
         # The hash finds the place; comparing the words confirms it.
         .withColumn("hash", F.xxhash64("run"))
         .join(F.broadcast(templates.withColumn("hash", F.xxhash64("run"))), ["hash", "run"])
     )
-    diagonals = found.groupBy("id", "label", "exact", "runs", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.min("at").alias("from"), F.max("at").alias("to"), F.collect_set("place").alias("places")
+    diagonals = found.groupBy("id", "n_words", "label", "exact", "runs", (F.col("at") - F.col("place")).alias("diagonal")).agg(
+        F.min("at").alias("from"), F.max("at").alias("to"), F.collect_set("place").alias("places"), F.count(F.lit(1)).alias("votes")
     )
-    diagonals = stored(diagonals, "license-diagonals")  # read twice below; the words are searched once
-    whole = diagonals.where("exact and size(places) = runs").select(
-        "id", "label", "exact", F.col("from").alias("first_word"), (F.col("to") + RUN - 1).alias("last_word"), F.lit(1.0).alias("share")
-    )
-    order = Window.partitionBy("id", "label").orderBy("from", "diagonal")
+    return stored(diagonals, "license-diagonals")
+
+
+def _places(diagonals: DataFrame, least_share: float = 0.6, shift: int = 5) -> DataFrame:
+    """Places of license texts, from whole phrases and from merged diagonals of notices."""
+    text = ["id", "n_words", "label", "exact"]
+    span = [F.col("from").alias("first_word"), (F.col("to") + RUN - 1).alias("last_word")]
+    whole = diagonals.where("exact and size(places) = runs").select(*text, *span, F.lit(1.0).alias("share"))
+    order = Window.partitionBy("id", "n_words", "label").orderBy("from", "diagonal")
     apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > shift) | F.lag("diagonal").over(order).isNull()
     merged = (
         diagonals.where("not exact")
         .withColumn("apart", apart.cast("int"))
         .withColumn("group", F.sum("apart").over(order))
-        .groupBy("id", "label", "exact", "runs", "group")
+        .groupBy(*text, "runs", "group")
         .agg(F.min("from").alias("from"), F.max("to").alias("to"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("hits"))
         .withColumn("share", F.col("hits") / F.col("runs"))
         .where(F.col("share") >= least_share)
-        .select("id", "label", "exact", F.col("from").alias("first_word"), (F.col("to") + RUN - 1).alias("last_word"), "share")
+        .select(*text, *span, "share")
     )
-    return whole.unionAll(merged).withColumn("id", given_id("id", id_column)).withColumnRenamed("id", id_column)
+    return whole.unionAll(merged)
 
 
 def license_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: n_words, the places of license phrases, and all license labels with the best share as score."""
     exact = F.col("exact")
+    diagonals = _diagonals(docs, PHRASES, NOTICES, id_column, text_column)
     places = (
-        license_notices(docs, id_column=id_column, text_column=text_column)
-        .groupBy(id_of(id_column).alias("id"))
+        _places(diagonals)
+        .groupBy("id", "n_words")
         .agg(
             F.count(F.when(exact, 1)).alias("n_base"),
             F.min(F.when(exact, F.col("first_word"))).cast("bigint").alias("first_word"),
@@ -106,8 +124,8 @@ def license_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
             F.max("share").alias("score"),
         )
     )
-    counted = docs.select(id_of(id_column).alias("id"), F.regexp_count(_folded(text_of(text_column)), F.lit(WORD)).cast("bigint").alias("n_words"))
-    return counted.join(places, "id", "left").select(
+    rows = diagonals.where("label is null").select("id", "n_words", F.explode(F.sequence(F.lit(1), F.col("votes"))).alias("row"))
+    return rows.join(places, ["id", "n_words"], "left").select(
         given_id("id", id_column),
         "n_words",
         F.coalesce("n_base", F.lit(0)).cast("bigint").alias("n_base"),
