@@ -122,7 +122,7 @@ def predict_gender(names: DataFrame, model: PipelineModel, threshold: float = 0.
     """Score each distinct name once: F when p_female >= threshold, M when <= 1 - threshold, else U."""
     scored = score_names(model, names.select("first_name").distinct())
     p = F.col("p_female")
-    predicted = F.when(p >= threshold, F.lit("F")).when(F.lit(1.0) - p >= threshold, F.lit("M")).otherwise(F.lit("U"))
+    predicted = F.when(p >= threshold, F.lit("F")).when(p <= round(1 - threshold, 12), F.lit("M")).otherwise(F.lit("U"))
     return scored.select("first_name", "p_female", predicted.alias("predicted"))
 
 

@@ -8,54 +8,52 @@ from pyspark.sql import functions as F
 HISTORY_COLUMNS = ["program_id", "valid_from", "valid_to", "capes_grade", "modality", "is_current"]
 
 
-def program_grade_history(programs: DataFrame) -> DataFrame:
-    """Runs of unchanged grade and modality per program, as [valid_from, valid_to] year intervals.
+def _joined_runs(intervals: DataFrame) -> DataFrame:
+    """Join a program's intervals that follow each other without a gap and hold equal values.
 
-    A run continues while the next snapshot is the following year and both
-    values are unchanged (NULL equal to NULL); a missing year ends it. The
-    window is partitioned by program, so each task sorts only a program's
-    few yearly rows.
+    `intervals` never overlap within a program. The window is partitioned by
+    program, so each task sorts only a program's few yearly rows.
     """
-    rows = programs.select("program_id", "year", "capes_grade", "modality")
-    w = Window.partitionBy("program_id").orderBy("year")
+    w = Window.partitionBy("program_id").orderBy("valid_from")
     starts = (
-        F.lag("year").over(w).isNull()
-        | (F.col("year") != F.lag("year").over(w) + 1)
+        F.lag("valid_to").over(w).isNull()
+        | (F.col("valid_from") != F.lag("valid_to").over(w) + 1)
         | ~F.col("capes_grade").eqNullSafe(F.lag("capes_grade").over(w))
         | ~F.col("modality").eqNullSafe(F.lag("modality").over(w))
     )
-    flagged = rows.withColumn("_start", starts.cast("int"))
+    flagged = intervals.withColumn("_start", starts.cast("int"))
     numbered = flagged.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     runs = numbered.groupBy("program_id", "_run").agg(
-        F.min("year").alias("valid_from"),
-        F.max("year").alias("valid_to"),
+        F.min("valid_from").alias("valid_from"),
+        F.max("valid_to").alias("valid_to"),
         F.min("capes_grade").alias("capes_grade"),
         F.min("modality").alias("modality"),
     )
     last = F.max("valid_to").over(Window.partitionBy("program_id"))
-    return runs.select("program_id", "valid_from", "valid_to", "capes_grade", "modality", (F.col("valid_to") == last).alias("is_current"))
+    return runs.withColumn("is_current", F.col("valid_to") == last).select(*HISTORY_COLUMNS)
+
+
+def _snapshot_intervals(programs: DataFrame) -> DataFrame:
+    return programs.select("program_id", F.col("year").alias("valid_from"), F.col("year").alias("valid_to"), "capes_grade", "modality")
+
+
+def program_grade_history(programs: DataFrame) -> DataFrame:
+    """Runs of unchanged grade and modality per program, as [valid_from, valid_to] year intervals.
 
+    A run continues while the next snapshot is the following year and both
+    values are unchanged (NULL equal to NULL); a missing year ends it.
+    """
+    return _joined_runs(_snapshot_intervals(programs))
 
-def merge_grade_history(history: DataFrame, snapshot: DataFrame, year: int) -> DataFrame:
-    """Merge the snapshot of a new `year` into a stored history.
 
-    A program whose current run ends the year before with the same grade and
-    modality has that run extended; otherwise its current run is closed and
-    a new run starts at `year`. Programs absent from the snapshot keep their
-    runs unchanged.
+def merge_grade_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Merge newer yearly snapshots (one row per program and year) into a history.
+
+    A program's last run goes on when its next snapshot is the following year
+    with equal values; otherwise it is closed and a new run begins. Snapshots
+    of years up to the program's last known one change nothing, so merging
+    the same snapshots again gives the same history.
     """
-    snap = snapshot.where(F.col("year") == year).select(
-        "program_id", F.col("capes_grade").alias("_grade"), F.col("modality").alias("_modality")
-    )
-    current = history.where("is_current")
-    touched = current.join(snap, "program_id", "inner")
-    extends = (F.col("valid_to") == year - 1) & F.col("capes_grade").eqNullSafe(F.col("_grade")) & F.col("modality").eqNullSafe(F.col("_modality"))
-    extended = touched.where(extends).select("program_id", "valid_from", F.lit(year).alias("valid_to"), "capes_grade", "modality", F.lit(True).alias("is_current"))
-    closed = touched.where(~extends).select("program_id", "valid_from", "valid_to", "capes_grade", "modality", F.lit(False).alias("is_current"))
-    extended_ids = extended.select("program_id")
-    opened = (
-        snap.join(extended_ids, "program_id", "left_anti")
-        .select("program_id", F.lit(year).alias("valid_from"), F.lit(year).alias("valid_to"), F.col("_grade").alias("capes_grade"), F.col("_modality").alias("modality"), F.lit(True).alias("is_current"))
-    )
-    untouched = history.join(snap.select("program_id"), "program_id", "left_anti").unionByName(history.where(~F.col("is_current")).join(snap.select("program_id"), "program_id", "left_semi"))
-    return untouched.select(*HISTORY_COLUMNS).unionByName(extended).unionByName(closed).unionByName(opened)
+    known = history.groupBy("program_id").agg(F.max("valid_to").alias("_known"))
+    newer = snapshots.join(known, "program_id", "left").where(F.col("_known").isNull() | (F.col("year") > F.col("_known")))
+    return _joined_runs(history.drop("is_current").unionByName(_snapshot_intervals(newer)))

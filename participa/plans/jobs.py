@@ -7,11 +7,13 @@ and returns it unevaluated.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from participa.operators import cleaning, consolidate, entities, gender, indicators
 from participa.plans.study import Study
+from participa.session import scratch_path
 
 # --- cleaning --------------------------------------------------------------
 
@@ -105,18 +107,24 @@ def split_names(spark: SparkSession, root: str) -> DataFrame:
     return Study.open(spark, root).name_split
 
 
-def train_gender_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Train the name model, save it when `model_path` is given, and report held-out quality."""
+def _scoring_study(spark: SparkSession, root: str, model_path: str | None) -> Study:
+    """Study that scores names with the model saved at `model_path`, or trains one without it."""
     s = Study.open(spark, root)
-    model = s.gender_model()
     if model_path:
-        model.write().overwrite().save(model_path)
-    return gender.model_quality(s.scored_test_names)
+        s.source_id, s.model = None, PipelineModel.load(model_path)
+    return s
+
+
+def train_gender_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Train the name model, save it (in a fresh folder by default) and report the saved model's held-out quality."""
+    path = model_path or scratch_path(spark, "name-model")
+    Study.open(spark, root).gender_model().write().overwrite().save(path)
+    return gender.model_quality(_scoring_study(spark, root, path).scored_test_names)
 
 
-def predict_gender(spark: SparkSession, root: str) -> DataFrame:
-    """Model scores of every distinct unlabeled author first name."""
-    return Study.open(spark, root).predictions
+def predict_gender(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Scores of every distinct unlabeled author first name, by the saved model if one is given."""
+    return _scoring_study(spark, root, model_path).predictions
 
 
 def evaluate_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -124,9 +132,13 @@ def evaluate_predictions(spark: SparkSession, root: str) -> DataFrame:
     return gender.evaluate_predictions(Study.open(spark, root).scored_test_names)
 
 
-def assign_author_gender(spark: SparkSession, root: str) -> DataFrame:
-    """Every deduplicated author row with its gender and the source of that gender."""
-    return Study.open(spark, root).gendered_authors.select("production_id", "person_key", "first_name", "gender", "gender_source")
+def assign_author_gender(spark: SparkSession, root: str, out: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Store every deduplicated author row with its gender by year in the repository at `out`, and return them."""
+    from participa.plans import repository
+
+    s = _scoring_study(spark, root, model_path)
+    stored = repository.store_author_genders(spark, s.authors, s.name_genders, _repository_root(spark, out))
+    return stored.select("production_id", "person_key", "first_name", "gender", "gender_source")
 
 
 # --- counts by place and year ----------------------------------------------
@@ -327,7 +339,8 @@ def approx_team_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_persons_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct persons authoring STEM articles per state."""
-    return indicators.approx_distinct_persons(Study.open(spark, root).authorships, "uf")
+    s = Study.open(spark, root)
+    return indicators.approx_distinct_persons(consolidate.consolidate_authorships(s.authors, s.articles), "uf")
 
 
 def funding_summary_by_funder(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +360,7 @@ def funding_summary_by_nature(spark: SparkSession, root: str) -> DataFrame:
 ANALYST_SQL = """
 SELECT region, year, count(*) AS n_articles, count_if(is_funded) AS n_funded,
        try_divide(count_if(is_funded), count(*)) AS funded_share
-FROM outputs
+FROM {outputs}
 WHERE year BETWEEN :start AND :end AND subtype = 'ARTIGO EM PERIODICO'
   AND broad_area IN ('ENGENHARIAS', 'CIENCIAS EXATAS E DA TERRA')
 GROUP BY region, year
@@ -355,8 +368,6 @@ GROUP BY region, year
 
 
 def _repository_root(spark: SparkSession, out: str | None) -> str:
-    from participa.session import scratch_path
-
     return out.rstrip("/") if out else scratch_path(spark, "repository")
 
 

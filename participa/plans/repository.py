@@ -1,24 +1,24 @@
 """The stored repository: ingested tables written as Parquet, partitioned by year.
 
-Writes use dynamic partition overwrite, so a job that produces rows for some
-years replaces exactly those year folders and leaves every other year as
-stored. Merges (upserts) rewrite only the partitions that hold a changed
-key: the new content of those partitions is computed, checkpointed to cut
-its lineage from the files about to be replaced, and written back.
-
-Plain Parquet has no row-level MERGE; with a table format that has one the
-same `upsert` contract maps to a single MERGE statement.
+A load that produces rows for some years replaces exactly those year folders
+and leaves every other year as stored. New production rows are appended to
+their year as further versions; readers get the latest version of each
+production (`current_productions`). The cost of a merge thus follows the
+batch and not the table. `compact_productions` writes the current versions to
+a fresh folder, to be run now and then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from participa.operators import cleaning, consolidate
+from participa import schemas
+from participa.operators import cleaning, consolidate, gender, history
 from participa.session import checkpoint_root
 
 PRODUCTION_COLUMNS = [
@@ -73,43 +73,36 @@ def try_read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_quarantine(df: DataFrame, path: str) -> None:
-    """Store quarantined rows by reason; a rerun replaces the reasons it produces again."""
-    write_table(df, path, "reason")
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of `schema` of the stored table; no rows when nothing has been written there yet."""
+    stored = try_read_table(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
 
 
-def upsert(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order: Callable[[DataFrame], list[Column]],
-    partition_by: str = "year",
-) -> None:
-    """Merge `batch` into the table at `path`, keeping per key the first row under `order`.
-
-    Only partitions holding a batch row, or a stored row of a batch key, are
-    rewritten; a key whose row moves to another partition leaves its old one.
-    Merging the same batch again changes nothing.
-    """
-    keys = list(keys)
-    stored = try_read_table(spark, path)
-    if stored is None:
-        write_table(cleaning.first_per_key(batch, keys, order(batch)), path, partition_by)
-        return
-    stored = stored.select(*batch.columns)
-    touched = stored.join(batch.select(*keys).distinct(), keys, "left_semi")
-    partitions = batch.select(partition_by).union(touched.select(partition_by)).distinct()
-    rows = stored.join(partitions, partition_by, "left_semi").unionByName(batch)
-    checkpoint_root(spark)
-    merged = cleaning.first_per_key(rows, keys, order(rows)).checkpoint()
-    write_table(merged, path, partition_by)
+def write_year(df: DataFrame, path: str, year: int) -> None:
+    """Replace the stored rows of `year` by those of `df`, also when it has none."""
+    df.where(F.col("year") == year).drop("year").write.mode("overwrite").parquet(f"{path}/year={year}")
+
+
+def append_versions(df: DataFrame, path: str) -> None:
+    """Add rows to their years; a repeated append adds equal rows, which readers reduce to one."""
+    df.write.mode("append").partitionBy("year").parquet(path)
+
+
+def write_quarantine(df: DataFrame, path: str, batch: str = "initial") -> None:
+    """Store quarantined rows by batch and reason; other batches keep theirs."""
+    write_table(df.withColumn("batch", F.lit(batch)), path, ["batch", "reason"])
+
+
+def current_productions(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of each production stored at `path`."""
+    return cleaning.ingest_productions(read_or_empty(spark, path, schemas.PRODUCTIONS)).kept.select(*PRODUCTION_COLUMNS)
 
 
-def production_order(df: DataFrame) -> list[Column]:
-    """Greatest extracted_at first, ties by the remaining columns ascending, NULLs last."""
-    rest = [c for c in df.columns if c not in ("production_id", "extracted_at")]
-    return [F.col("extracted_at").desc()] + cleaning.ascending_nulls_last(rest)
+def compact_productions(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Write the current productions of `path` to the new folder `target`, without older versions."""
+    write_table(current_productions(spark, path), target)
+    return read_table(spark, target, PRODUCTION_COLUMNS)
 
 
 # --- ingestion jobs --------------------------------------------------------
@@ -147,10 +140,16 @@ def store_funders(spark: SparkSession, funders: DataFrame, root: str) -> DataFra
     return read_table(spark, f"{root}/funders", FUNDER_COLUMNS)
 
 
-def write_repository(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Store each table under `root/<name>`, partitioned by year, replacing only the years it holds."""
+def write_repository(tables: Mapping[str, DataFrame], root: str, years: Sequence[int] | None = None) -> None:
+    """Store each table under `root/<name>`, partitioned by year, replacing only the years it holds.
+
+    With `years`, exactly these are replaced, and one without rows becomes empty.
+    """
     for name, df in tables.items():
-        write_table(df, f"{root}/{name}")
+        if years is None:
+            write_table(df, f"{root}/{name}")
+        for year in years or ():
+            write_year(df, f"{root}/{name}", year)
 
 
 def build_repository(
@@ -195,45 +194,69 @@ def build_repository(
     )
 
 
-REPOSITORY_TABLES = ("programs", "funders", "productions", "authorships", "outputs")
+def store_author_genders(spark: SparkSession, authors: DataFrame, name_genders: DataFrame, root: str) -> DataFrame:
+    """Give author rows the gender of their first name and store them by year as `author_genders`."""
+    write_table(gender.assign_author_gender(authors, name_genders), f"{root}/author_genders")
+    return read_table(spark, f"{root}/author_genders")
+
+
+REPOSITORY_TABLES = ("programs", "funders", "productions", "authorships", "author_genders", "outputs")
 
 
 def query_repository(spark: SparkSession, root: str, sql: str, args: Mapping[str, object] | None = None) -> DataFrame:
-    """Run ad hoc SQL over the stored tables, each registered as a temporary view of its name.
+    """Run ad hoc SQL over the stored tables, each written as its name in braces (`FROM {outputs}`).
 
     Parameters are bound by name (`:name` markers), never spliced into the
-    text. Filters on year reach the partition folders.
+    text. Filters on year reach the partition folders. The session's own
+    views stay as they are.
     """
-    for name in REPOSITORY_TABLES:
-        stored = try_read_table(spark, f"{root}/{name}")
-        if stored is not None:
-            stored.createOrReplaceTempView(name)
-    return spark.sql(sql, args=dict(args or {}))
+    tables = {name: try_read_table(spark, f"{root}/{name}") for name in REPOSITORY_TABLES}
+    if tables["productions"] is not None:
+        tables["productions"] = current_productions(spark, f"{root}/productions")
+    named = {name: df for name, df in tables.items() if df is not None and f"{{{name}}}" in sql}
+    return spark.sql(sql, args=dict(args or {}), **named)
 
 
 def reload_year(spark: SparkSession, table_path: str, extract: DataFrame, year: int) -> DataFrame:
     """Replace the stored productions of one year with the ingested fresh extract of that year.
 
     Only the folder of that year is rewritten; every other year stays as
-    stored. Reloading the same extract twice gives the same table.
+    stored. An extract without valid rows leaves the year empty. Reloading
+    the same extract twice gives the same table.
     """
-    kept = cleaning.ingest_productions(extract).kept.where(F.col("year") == year)
-    write_table(kept, table_path)
+    write_year(cleaning.ingest_productions(extract).kept, table_path, year)
     return read_table(spark, table_path, PRODUCTION_COLUMNS)
 
 
-def merge_production_revisions(spark: SparkSession, table_path: str, batch: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Upsert newly extracted production rows so each production holds its latest valid version.
+def merge_production_revisions(spark: SparkSession, table_path: str, batch: DataFrame, quarantine_path: str, batch_name: str) -> DataFrame:
+    """Add newly extracted production rows, so that each production has its latest valid version.
 
-    Invalid batch rows are quarantined and change nothing. The result equals
-    ingesting all extracts at once, and merging the same batch again
-    changes nothing.
+    Invalid rows are quarantined under `batch_name` and change nothing. The
+    result equals ingesting all extracts at once, and merging the same batch
+    again changes nothing.
     """
     result = cleaning.ingest_productions(batch)
-    if quarantine_path:
-        write_quarantine(result.quarantine, quarantine_path)
-    upsert(spark, table_path, result.kept, ["production_id"], production_order)
-    return read_table(spark, table_path, PRODUCTION_COLUMNS)
+    write_quarantine(result.quarantine, quarantine_path, batch_name)
+    append_versions(result.kept, table_path)
+    return current_productions(spark, table_path)
+
+
+def merge_grade_history(spark: SparkSession, table_path: str, programs: DataFrame) -> DataFrame:
+    """Merge the yearly snapshots in `programs` into the grade history stored at `table_path`.
+
+    The first merge starts the history. The history is small beside the
+    extracts (a few rows per program), so it is written anew as a whole, from
+    a checkpoint that no longer reads the files it replaces.
+    """
+    snapshots = cleaning.deduplicate_programs(programs)
+    stored = try_read_table(spark, table_path)
+    if stored is None:
+        merged = history.program_grade_history(snapshots)
+    else:
+        checkpoint_root(spark)
+        merged = history.merge_grade_history(stored, snapshots).checkpoint()
+    merged.write.mode("overwrite").parquet(table_path)
+    return read_table(spark, table_path, history.HISTORY_COLUMNS)
 
 
 def repository_tables(spark: SparkSession, root: str, name_labels: DataFrame):
@@ -255,7 +278,7 @@ def repository_tables(spark: SparkSession, root: str, name_labels: DataFrame):
     )
     return SourceTables(
         programs=read_table(spark, f"{root}/programs", PROGRAM_COLUMNS),
-        productions=read_table(spark, f"{root}/productions", PRODUCTION_COLUMNS),
+        productions=current_productions(spark, f"{root}/productions"),
         authors=authors,
         funders=read_table(spark, f"{root}/funders", FUNDER_COLUMNS),
         name_labels=name_labels,

@@ -170,4 +170,4 @@ class Study:
 
     @cached_property
     def team_sizes(self) -> DataFrame:
-        return indicators.team_sizes(self.articles, self.authorships)
+        return indicators.team_sizes(self.articles, consolidate.consolidate_authorships(self.authors, self.articles))

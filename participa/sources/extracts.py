@@ -22,7 +22,7 @@ CSV_DEFAULTS = {
     "encoding": "ISO-8859-1",
     "quote": '"',
     "escape": '"',
-    "multiLine": "false",
+    "multiLine": "true",
     "mode": "PERMISSIVE",
 }
 
@@ -79,11 +79,12 @@ def union_extracts(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def _csv_layouts(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> dict[tuple, list[str]]:
-    """Group CSV files by header, reading only each file's first line."""
+    """Group the CSV files at `paths` (files or folders) by header, reading only each file's first line."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).select("path").distinct()
     layouts: dict[tuple, list[str]] = {}
-    for path in paths:
-        header = tuple(spark.read.options(**options).csv(path).columns)
-        layouts.setdefault(header, []).append(path)
+    for row in files.sort("path").toLocalIterator():
+        header = tuple(spark.read.options(**{**options, "multiLine": "false"}).csv(row.path).columns)
+        layouts.setdefault(header, []).append(row.path)
     return layouts
 
 
@@ -101,9 +102,9 @@ def read_extracts(
 
     Parquet files are read in a single scan with schema merging, which binds
     by name. CSV files are read as strings, one scan per distinct header,
-    then cast; the defaults are a header row, `;` and ISO-8859-1 and can be
-    overridden through `options` (for example `multiLine='true'` for quoted
-    fields holding line breaks, at the cost of splitting files across tasks).
+    then cast; the defaults are a header row, `;`, ISO-8859-1 and quoted
+    fields that may hold line breaks. `options` overrides them: with
+    `multiLine='false'` large files without such fields are split across tasks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     required = list(required)

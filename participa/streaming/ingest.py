@@ -3,9 +3,10 @@
 Extract files arriving in a folder are read with `readStream` and handled
 per micro-batch in `foreachBatch`:
 
-* ingestion streams upsert the batch into the stored table (see
-  `repository.upsert`), so arrival order never matters: a late row or an
-  old revision arriving after a newer one loses on extracted_at;
+* ingestion streams append the batch to the stored versions, and readers
+  take the winner of each key, so arrival order never matters: a late row or
+  an old revision arriving after a newer one loses on extracted_at. A batch
+  costs what its own rows cost, however large the store;
 * indicator streams keep a small table of counts. For each batch they
   compare, per key, the stored winner before the batch with the winner
   after it, turn both into counts (+1 new, -1 old) and add the difference
@@ -14,7 +15,7 @@ per micro-batch in `foreachBatch`:
 
 Progress lives in the streaming checkpoint. A batch that is replayed after a
 failure finds its counts already written (they are keyed by batch id) and
-only repeats the idempotent upsert, so no row is lost or counted twice.
+only appends equal rows again, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -30,9 +31,6 @@ from participa.functions.text import first_name, normalize_text, person_key
 from participa.operators import cleaning
 from participa.plans import repository
 
-BUCKETS = 64
-
-
 def _run(query_builder, checkpoint: str) -> None:
     writer = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.start()
@@ -48,10 +46,6 @@ def _source(spark: SparkSession, source_dir: str, schema: T.StructType, max_file
     return reader.parquet(source_dir)
 
 
-def _bucket(col: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
 _PRODUCTION_REST = [c for c in schemas.PRODUCTIONS.names if c not in ("production_id", "extracted_at")]
 _AUTHOR_REST = ["person_id", "year", "program_id", "author_name", "link_type", "degree_level", "author_area"]
 
@@ -78,23 +72,20 @@ def stream_productions(
     quarantine_path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Ingest production extract files as they arrive and return the stored table once caught up.
+    """Ingest production extract files as they arrive and return the current productions once caught up.
 
     Invalid rows are quarantined per batch (stored under their batch id);
-    valid rows are upserted so each production keeps its latest version.
+    valid rows are stored as extracted, as further versions of their production.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         flagged = batch.withColumn("reason", cleaning.production_reason(batch))
-        repository.write_table(flagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id)), quarantine_path, "batch_id")
-        valid = flagged.where(F.col("reason").isNull()).drop("reason")
-        kept = valid.select(*[cleaning.strip_edges(c).alias(c) if c in cleaning.PRODUCTION_TRIMMED_COLUMNS else F.col(c) for c in valid.columns])
-        repository.upsert(s, table_path, kept, ["production_id"], production_order, "year")
+        repository.write_quarantine(flagged.where(F.col("reason").isNotNull()), quarantine_path, str(batch_id))
+        repository.append_versions(flagged.where(F.col("reason").isNull()).drop("reason"), table_path)
 
     stream = _source(spark, source_dir, schemas.PRODUCTIONS, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
-    return repository.read_table(spark, table_path, repository.PRODUCTION_COLUMNS)
+    return repository.current_productions(spark, table_path)
 
 
 def stream_authorships(
@@ -102,47 +93,26 @@ def stream_authorships(
     source_dir: str,
     store_path: str,
     checkpoint: str,
-    quarantine_path: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Deduplicate author rows across batches and restarts into a store keyed by production and person.
+    """Store author rows as they arrive, across batches and restarts.
 
-    Rows without identity are quarantined as they arrive. Orphans are not
-    judged here: their production may still arrive, so `finish_authorships`
-    decides at the end.
+    No row is judged here, because its production may still arrive:
+    `finish_authorships` decides at the end.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        keyed = batch.withColumn("person_key", person_key("person_id", "author_name"))
-        no_identity = keyed.where(F.col("person_key").isNull()).drop("person_key")
-        repository.write_table(
-            no_identity.withColumn("reason", F.lit("no_identity")).withColumn("batch_id", F.lit(batch_id)), quarantine_path, "batch_id"
-        )
-        rows = keyed.where(F.col("person_key").isNotNull()).withColumn("bucket", _bucket("production_id"))
-        repository.upsert(s, store_path, rows, ["production_id", "person_key"], author_order_key, "bucket")
+        repository.write_table(batch.withColumn("batch_id", F.lit(batch_id)), store_path, "batch_id")
 
     stream = _source(spark, source_dir, schemas.AUTHORS, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
-def finish_authorships(spark: SparkSession, store_path: str, productions: DataFrame) -> DataFrame:
-    """The ingested authorships once the stream is complete: stored winners whose production was kept."""
-    stored = repository.read_table(spark, store_path)
-    parents = productions.select("production_id", F.col("year").alias("_year"), F.col("program_id").alias("_program"))
-    kept = stored.join(parents, "production_id", "inner")
-    return kept.select(
-        "production_id",
-        "person_key",
-        "person_id",
-        F.col("_year").alias("year"),
-        F.col("_program").alias("program_id"),
-        "author_order",
-        normalize_text("author_name").alias("author_name"),
-        "link_type",
-        "degree_level",
-        "author_area",
-    )
+def finish_authorships(spark: SparkSession, store_path: str, productions: DataFrame, quarantine_path: str) -> DataFrame:
+    """The authorships of a complete stream; rows without identity or production go to quarantine."""
+    result = cleaning.ingest_authors(repository.read_or_empty(spark, store_path, schemas.AUTHORS), productions)
+    repository.write_quarantine(result.quarantine, quarantine_path)
+    return result.kept
 
 
 # --- indicator streams -----------------------------------------------------
@@ -170,7 +140,6 @@ def update_counts(
     counts_path: str,
     keys: Sequence[str],
     order: Callable[[DataFrame], list[Column]],
-    partition_by: str,
     classify: Callable[[DataFrame], DataFrame],
     groups: Sequence[str],
     measures: Sequence[str],
@@ -185,7 +154,10 @@ def update_counts(
     if not _counts_written(spark, counts_path, batch_id):
         winners = cleaning.first_per_key(batch, keys, order(batch))
         stored = repository.try_read_table(spark, store_path)
-        old = None if stored is None else stored.select(*batch.columns).join(winners.select(*keys), list(keys), "left_semi")
+        old = None
+        if stored is not None:
+            versions = stored.select(*batch.columns).join(winners.select(*keys), list(keys), "left_semi")
+            old = cleaning.first_per_key(versions, keys, order(versions))
         combined = winners if old is None else old.unionByName(winners)
         new = cleaning.first_per_key(combined, keys, order(combined))
         parts = [classify(new).select(*groups, *measures)]
@@ -199,12 +171,13 @@ def update_counts(
             union = union.unionByName(p)
         totals = union.groupBy(*groups).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
         repository.write_table(totals.withColumn("batch_id", F.lit(batch_id)), counts_path, "batch_id")
-    repository.upsert(spark, store_path, batch, keys, order, partition_by)
+    repository.write_table(batch.withColumn("batch_id", F.lit(batch_id)), store_path, "batch_id")
 
 
-def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The counts after the last applied batch."""
-    stored = repository.read_table(spark, counts_path)
+def latest_counts(spark: SparkSession, counts_path: str, group: str, measures: Sequence[str]) -> DataFrame:
+    """The counts after the last applied batch; no rows before the first one."""
+    columns = [T.StructField(group, T.StringType()), *(T.StructField(m, T.LongType()) for m in [*measures, "batch_id"])]
+    stored = repository.read_or_empty(spark, counts_path, T.StructType(columns))
     last = stored.agg(F.max("batch_id")).first()[0]
     return stored.where(F.col("batch_id") == last).drop("batch_id")
 
@@ -233,12 +206,11 @@ def stream_articles_by_state(
         return joined.select("uf", F.lit(1).cast("bigint").alias("n_articles"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", _bucket("production_id"))
-        update_counts(batch.sparkSession, rows, batch_id, store_path, counts_path, ["production_id"], production_order, "bucket", classify, ["uf"], ["n_articles"])
+        update_counts(batch.sparkSession, batch, batch_id, store_path, counts_path, ["production_id"], production_order, classify, ["uf"], ["n_articles"])
 
     stream = _source(spark, source_dir, schemas.PRODUCTIONS, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
-    return latest_counts(spark, counts_path).where(F.col("n_articles") > 0).select("uf", "n_articles")
+    return latest_counts(spark, counts_path, "uf", ["n_articles"]).where(F.col("n_articles") > 0).select("uf", "n_articles")
 
 
 def stream_female_share_by_region(
@@ -270,16 +242,14 @@ def stream_female_share_by_region(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("person_key", person_key("person_id", "author_name")).where(F.col("person_key").isNotNull())
-        rows = keyed.withColumn("bucket", _bucket("production_id"))
         update_counts(
             batch.sparkSession,
-            rows,
+            keyed,
             batch_id,
             store_path,
             counts_path,
             ["production_id", "person_key"],
             author_order_key,
-            "bucket",
             classify,
             ["region"],
             ["n_female", "n_male", "n_unknown"],
@@ -287,6 +257,6 @@ def stream_female_share_by_region(
 
     stream = _source(spark, source_dir, schemas.AUTHORS, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
-    counts = latest_counts(spark, counts_path).where((F.col("n_female") + F.col("n_male") + F.col("n_unknown")) > 0)
+    counts = latest_counts(spark, counts_path, "region", ["n_female", "n_male", "n_unknown"]).where((F.col("n_female") + F.col("n_male") + F.col("n_unknown")) > 0)
     share = F.try_divide(F.col("n_female"), F.col("n_female") + F.col("n_male")).cast("double")
     return counts.select("region", "n_female", "n_male", "n_unknown", share.alias("female_share"))
