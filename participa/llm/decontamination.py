@@ -1,11 +1,12 @@
 """Benchmark items that stand in training documents, reworded ones included.
 
-Documents and items are compared in a latent space: the leading singular directions of the
+Stretches of a document that hold an item's answer or share enough of its rarer words are candidates;
+no other stretch can be a leak. A candidate is one if it has most of the item's words in order, or a good
+part of them and the answer.
+
+How close a leak is to its item in meaning is measured in a latent space: the leading singular directions of the
 corpus's passages under TF-IDF weights, found by a randomized decomposition in one distributed
 pass (the Nyström form of Halko, Martinsson and Tropp, "Finding Structure with Randomness").
-Stretches of a document whose direction is close to an item's are candidates. A candidate is a
-leak if the item and the stretch share most of the item's words in order, or a good part of them and
-the answer.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from participa.llm.corpus import given_id, id_of, stored, text_of
-from participa.llm.words import WordHasher, Words, row_blocks, split_words, text_bytes
+from participa.llm.words import WordHasher, Words, gather_ranges, row_blocks, split_words, text_bytes
 
 # Hashed vocabulary, latent directions, and words per passage of the decomposition.
 TERMS, DIRECTIONS, PASSAGE = 1 << 11, 96, 64
@@ -27,6 +28,8 @@ TERMS, DIRECTIONS, PASSAGE = 1 << 11, 96, 64
 STEP = 4
 # Items compared in one pass over the corpus.
 ITEM_BLOCK = 20_000
+# A place is compared with an item from so many of its rarer words on.
+SHARED = 3
 # An item with fewer words is a common phrase, not a leak.
 LEAST_WORDS = 8
 
@@ -36,26 +39,38 @@ _ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = Tr
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Coordinates of each term, its TF-IDF weight included."""
+    """Coordinates of each term, its TF-IDF weight included, and that weight alone."""
 
     terms: np.ndarray
+    weight: np.ndarray
 
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items of about one length: ids, unit directions, and word masks for the comparison."""
+    """Benchmark items of about one length: ids, unit directions, words and answers.
+
+    `rare` holds the rarer words of all items in order, `rare_of` the item of each, and `shared` how many
+    of an item's a place must have. `key` holds the rarest word of each answer in order, `key_of` its item
+    and `key_at` its place in the answer.
+    """
 
     length: int
     ids: list[int]
     directions: np.ndarray
     words: list[np.ndarray]
     answers: list[np.ndarray]
+    rare: np.ndarray
+    rare_of: np.ndarray
+    shared: np.ndarray
+    key: np.ndarray
+    key_of: np.ndarray
+    key_at: np.ndarray
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    cosine: float = 0.7,
+    cosine: float = -1.0,
     certain: float = 0.75,
     likely: float = 0.5,
     answer_column: str | None = None,
@@ -70,7 +85,8 @@ def find_leaks(
     the place has in the same order), has_answer, first_word and last_word (not included) of
     the place; the best place counts. A pair is a leak from an overlap of `certain` on, or from
     `likely` on if the answer stands there word for word. Without an `answer_column`
-    the item's last `answer_words` words stand for the answer.
+    the item's last `answer_words` words stand for the answer. Leaks under
+    `cosine` are left out; by default there are none.
 
     Words are runs of letters and digits, in lower case. Missing or empty texts and items under
     LEAST_WORDS words match nothing. A missing id stays missing; rows that
@@ -84,7 +100,7 @@ def find_leaks(
     blocks = items.count() // ITEM_BLOCK + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        grouped = _group_items([(r.item, r.text, r.answer) for r in rows], space, answer_words)
+        grouped = _group_items([(r.item, r.text, r.answer) for r in rows], space, answer_words, max(certain, likely))
         places = texts.mapInArrow(
             lambda it, g=grouped: _search(it, g, space, cosine, certain, likely),
             "id long, item long, overlap double, cosine double, has_answer boolean, first_word long, last_word long",
@@ -122,7 +138,7 @@ def latent_space(texts: DataFrame) -> LatentSpace:
     root = np.linalg.cholesky((core + core.T) / 2)
     directions, strength, _ = np.linalg.svd(np.linalg.solve(root, image.T).T, full_matrices=False)
     # Equal strength in all directions: else the few that tell languages apart would decide.
-    return LatentSpace((directions / np.maximum(strength, 0.1 * strength[0]) * weight[:, None]).astype(np.float32))
+    return LatentSpace((directions / np.maximum(strength, 0.1 * strength[0]) * weight[:, None]).astype(np.float32), weight)
 
 
 _SLICES = 32
@@ -184,15 +200,14 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"slice": pa.array(list(sums), pa.int32()), "sums": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
 
 
-def _group_items(rows: list[tuple[int, str, str | None]], space: LatentSpace, answer_words: int) -> list[Items]:
-    hasher = WordHasher()
+def _hashed(texts: list[str]) -> list[np.ndarray]:
+    """Word hashes of each text."""
+    hashes, _, words = _terms(pa.record_batch({"text": pa.array(texts, pa.string())}), WordHasher())
+    return [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
 
-    def hashed(texts: list[str]) -> list[np.ndarray]:
-        batch = pa.record_batch({"text": pa.array(texts, pa.string())})
-        hashes, _, words = _terms(batch, hasher)
-        return [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
 
-    words, answers = hashed([t for _, t, _ in rows]), hashed([a or "" for _, _, a in rows])
+def _group_items(rows: list[tuple[int, str, str | None]], space: LatentSpace, answer_words: int, certain: float) -> list[Items]:
+    words, answers = _hashed([t for _, t, _ in rows]), _hashed([a or "" for _, _, a in rows])
     groups: dict[int, list[int]] = {}
     for i, own in enumerate(words):
         if len(own) >= LEAST_WORDS:
@@ -203,73 +218,114 @@ def _group_items(rows: list[tuple[int, str, str | None]], space: LatentSpace, an
         sums = np.stack([space.terms[(words[i] % np.uint64(TERMS)).astype(np.int64)].sum(axis=0) for i in members])
         directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
         ends = [answers[i] if len(answers[i]) else words[i][-answer_words:] for i in members]
-        out.append(Items(length, [rows[i][0] for i in members], directions.astype(np.float32), [words[i] for i in members], ends))
+        rarer = [_rarer(words[i], space, certain) for i in members]
+        rare, rare_of = np.concatenate([w for w, _ in rarer]), np.repeat(np.arange(len(members)), [len(w) for w, _ in rarer])
+        order = np.argsort(rare, kind="stable")
+        shared = np.array([n for _, n in rarer])
+        key_at = np.array([np.argmax(_weights(e, space)) for e in ends])
+        key = np.array([e[k] for e, k in zip(ends, key_at)], np.uint64)
+        key_of = np.argsort(key, kind="stable")
+        ids, own = [rows[i][0] for i in members], [words[i] for i in members]
+        out.append(Items(length, ids, directions.astype(np.float32), own, ends, rare[order], rare_of[order], shared, key[key_of], key_of, key_at[key_of]))
     return out
 
 
+def _weights(words: np.ndarray, space: LatentSpace) -> np.ndarray:
+    return space.weight[(words % np.uint64(TERMS)).astype(np.int64)]
+
+
+def _rarer(words: np.ndarray, space: LatentSpace, certain: float) -> tuple[np.ndarray, int]:
+    """Rarer words of an item, and how many of them stand in any place with the part `certain` of its words.
+
+    Such a place lacks at most n - least of the item's n words, so it has `shared` of any n - least + shared.
+    """
+    least = max(1, int(np.ceil(certain * len(words) - 1e-9)))
+    shared = min(SHARED, least)
+    return np.unique(words[np.argsort(-_weights(words, space), kind="stable")[: len(words) - least + shared]]), shared
+
+
 def _search(
     batches: Iterator[pa.RecordBatch], groups: list[Items], space: LatentSpace, cosine: float, certain: float, likely: float
 ) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     masks = [[_masks(w) for w in g.words] for g in groups]
-    longest = max((g.length for g in groups), default=0)
+    known = np.zeros(1 << 20, bool)
+    for group in groups:
+        known[np.concatenate([group.rare, group.key]) % np.uint64(len(known))] = True
     for batch in row_blocks(batches, "text", 1 << 19):
         hashes, terms, words = _terms(batch, hasher)
-        sums, first_step = _step_sums(terms, words, space.terms, -(-longest // STEP))
-        steps = [sums]
+        rare = np.flatnonzero(known[hashes % np.uint64(len(known))])
         ids, found = batch.column("id").to_pylist(), []
         for group, own in zip(groups, masks):
-            # Windows of the items' length, at every quarter of it.
-            size = max(1, round(group.length / STEP))
-            stride = max(1, size // 4)
-            windows = _window_sums(steps, size, stride)
-            near = windows @ group.directions.T
-            norm = np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-9)
-            for w, i in zip(*np.nonzero(near >= cosine * norm[:, None])):
-                row = int(np.searchsorted(first_step, w * stride + size // 2, "right")) - 1
+            # Windows of the items' length, at every quarter of it, and a quarter more on both sides.
+            size, margin = max(1, round(group.length / STEP)) * STEP, group.length // 4
+            for i, begin in _candidates(group, hashes, rare, words, size, margin):
+                row = words.row[begin]
                 at, end = words.first[row], words.first[row + 1]
-                begin = at + (w * stride - first_step[row]) * STEP
-                margin = group.length // 4
-                lo, hi = max(begin - margin, at), min(begin + size * STEP + margin, end)
+                lo, hi = max(begin - margin, at), min(begin + size + margin, end)
                 place = hashes[lo:hi].tolist()
                 overlap = _common(own[i], place) / len(group.words[i])
                 if overlap >= likely:
                     answer = group.answers[i].tolist()
                     has = any(place[k : k + len(answer)] == answer for k in range(len(place) - len(answer) + 1))
                     if overlap >= certain or has:
-                        found.append((ids[row], group.ids[i], overlap, float(near[w, i] / norm[w]), has, int(lo - at), int(hi - at)))
+                        direction = space.terms[terms[begin : min(begin + size, end)]].sum(axis=0)
+                        near = float(direction @ group.directions[i] / max(np.linalg.norm(direction), 1e-9))
+                        if near >= cosine:
+                            found.append((ids[row], group.ids[i], overlap, near, has, int(lo - at), int(hi - at)))
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.int64(), pa.int64()]
         names = ["id", "item", "overlap", "cosine", "has_answer", "first_word", "last_word"]
         yield pa.record_batch([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], names)
 
 
-def _step_sums(terms: np.ndarray, words: Words, space: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sums over each STEP words of a text, and every text's first.
-
-    `gap` empty steps stand before each text and after the last, so a window over the
-    edge of a text holds words of that text alone.
-    """
-    count = -(-np.diff(words.first) // STEP)
-    first = np.cumsum(count + gap) - count
-    place = np.arange(len(terms)) - words.first[words.row]
-    padded = np.full(int(first[-1] + count[-1] + gap) * STEP, len(space))
-    padded[first[words.row] * STEP + place] = terms
-    space = np.concatenate([space, np.zeros((1, space.shape[1]), np.float32)])
-    return np.take(space, padded, axis=0).reshape(-1, STEP, space.shape[1]).sum(axis=1), first
-
-
-def _window_sums(steps: list[np.ndarray], size: int, stride: int) -> np.ndarray:
-    """Sums over `size` steps from every `stride`-th on; steps[k] holds the sums over 2^k steps and grows as needed."""
-    count = max(0, len(steps[0]) - size + 1)
-    total, done = np.zeros((len(range(0, count, stride)), steps[0].shape[1]), np.float32), 0
-    for level in range(size.bit_length()):
-        if level == len(steps):
-            half = 1 << (level - 1)
-            steps.append(steps[-1][:-half] + steps[-1][half:])
-        if size >> level & 1:
-            total += steps[level][done : done + count : stride]
-            done += 1 << level
-    return total
+def _matches(known: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of an index into the sorted `known` and a place of `at` where that word stands."""
+    lo, hi = np.searchsorted(known, hashes[at], "left"), np.searchsorted(known, hashes[at], "right")
+    return gather_ranges(lo, hi - lo)[0], np.repeat(at, hi - lo)
+
+
+def _candidates(group: Items, hashes: np.ndarray, rare: np.ndarray, words: Words, size: int, margin: int) -> Iterator[tuple[int, int]]:
+    """Items and the first word of each window that can hold them."""
+    pairs = zip(_sharing(group, hashes, rare, words, size + 2 * margin), _answered(group, hashes, rare, words))
+    item, first, last = (np.concatenate(p) for p in pairs)
+    row = words.row[first]
+    at, end = words.first[row], words.first[row + 1]
+    # All windows that hold the words from `first` to `last`, margins included.
+    stride = max(1, size // STEP // 4) * STEP
+    low = np.maximum((last - size - margin - at) // stride + 1, 0)
+    count = np.maximum(np.minimum(first + margin, end - 1) - at - low * stride, -1) // stride + 1
+    index, _ = gather_ranges(low, count)
+    begin = np.repeat(at, count) + index * stride
+    item, begin = np.divmod(np.unique(np.repeat(item, count) * len(hashes) + begin), max(len(hashes), 1))
+    return zip(item.tolist(), begin.tolist())
+
+
+def _sharing(group: Items, hashes: np.ndarray, rare: np.ndarray, words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Items and the first and last of as many of their rarer words as needed, within `width` words of a text."""
+    index, at = _matches(group.rare, hashes, rare)
+    order = np.lexsort((at, group.rare_of[index]))
+    item, at = group.rare_of[index][order], at[order]
+    last = np.arange(len(at)) + group.shared[item] - 1
+    first = np.flatnonzero(last < len(at))
+    last = last[first]
+    near = (item[last] == item[first]) & (words.row[at[last]] == words.row[at[first]]) & (at[last] - at[first] < width)
+    return item[first[near]], at[first[near]], at[last[near]]
+
+
+def _answered(group: Items, hashes: np.ndarray, rare: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Items and the first and last word of each place where their answer stands."""
+    index, at = _matches(group.key, hashes, rare)
+    item, first = group.key_of[index], at - group.key_at[index]
+    size = np.array([len(a) for a in group.answers])
+    inside = (first >= words.first[words.row[at]]) & (first + size[item] <= words.first[words.row[at] + 1])
+    item, first = item[inside], first[inside]
+    answers, start = np.concatenate(group.answers), np.cumsum(size) - size
+    for k in range(size.max()):
+        same = size[item] <= k
+        more = np.flatnonzero(~same)
+        same[more] = hashes[first[more] + k] == answers[start[item[more]] + k]
+        item, first = item[same], first[same]
+    return item, first, first + size[item] - 1
 
 
 def _masks(words: np.ndarray) -> dict[int, int]:

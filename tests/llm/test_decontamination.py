@@ -37,10 +37,29 @@ def test_answers_confirm_doubtful_places(spark, prose):
         "doc_id long, text string",
     )
     benchmark = spark.createDataFrame([(7, " ".join(words), "The Answer")], "item_id long, text string, answer string")
-    found = find_leaks(docs, benchmark, cosine=0.4, answer_column="answer").collect()
+    found = find_leaks(docs, benchmark, answer_column="answer").collect()
     assert [(r.doc_id, r.has_answer) for r in found] == [(1, True)]
 
 
+def test_reworded_items_are_found_at_any_rate_and_position(spark, prose):
+    items = {i: prose(n, 5000).split() for i, n in enumerate((15, 24, 40, 59))}
+    docs, planted = [(10_000 + i, prose(200, 5000)) for i in range(200)], set()
+    for i, words in items.items():
+        for kept in (0.55, 0.65, 0.8, 0.95):
+            for before in range(0, 40, 3):
+                # Changes are spread evenly over all but the last five words, which stand for the answer.
+                n = int((1 - kept) * len(words))
+                changed = {k * (len(words) - 5) // n for k in range(n)}
+                text = " ".join(f"new{k}" if k in changed else w for k, w in enumerate(words))
+                docs.append((len(planted), f"{prose(before, 5000)} {text} {prose(40, 5000)}"))
+                planted.add((len(planted), i))
+    found = find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string").repartition(4),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert find_leaks(none, none.toDF("item_id", "text")).count() == 0
