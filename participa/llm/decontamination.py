@@ -2,7 +2,7 @@
 
 Stretches of a document that hold an item's answer or share enough of its rarer words are candidates;
 no other stretch can be a leak. A candidate is one if it has most of the item's words in order, or a good
-part of them and the answer.
+part of them and the answer. Short items must stand word for word.
 
 How close a leak is to its item in meaning is measured in a latent space: the leading singular directions of the
 corpus's passages under TF-IDF weights, found by a randomized decomposition in one distributed
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from participa.llm.corpus import given_id, id_of, stored, text_of
-from participa.llm.words import WordHasher, Words, gather_ranges, row_blocks, split_words, text_bytes
+from participa.llm.words import WordHasher, Words, gather_ranges, ngrams, row_blocks, split_words, text_bytes
 
 # Hashed vocabulary, latent directions, and words per passage of the decomposition.
 TERMS, DIRECTIONS, PASSAGE = 1 << 11, 96, 64
@@ -30,7 +30,7 @@ STEP = 4
 ITEM_BLOCK = 20_000
 # A place is compared with an item from so many of its rarer words on.
 SHARED = 3
-# An item with fewer words is a common phrase, not a leak.
+# An item with fewer words must stand word for word: reworded, it would be like too many phrases.
 LEAST_WORDS = 8
 
 _ALNUM = np.zeros(256, bool)
@@ -67,6 +67,16 @@ class Items:
     key_at: np.ndarray
 
 
+@dataclass(frozen=True)
+class ShortItems:
+    """Benchmark items of `length` words, ordered by the hash of all their words; answers only where given."""
+
+    length: int
+    ids: list[int]
+    grams: np.ndarray
+    answers: list[np.ndarray]
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -88,8 +98,10 @@ def find_leaks(
     the item's last `answer_words` words stand for the answer. Leaks under
     `cosine` are left out; by default there are none.
 
-    Words are runs of letters and digits, in lower case. Missing or empty texts and items under
-    LEAST_WORDS words match nothing. A missing id stays missing; rows that
+    An item under LEAST_WORDS words is a leak where it stands word for word, if its answer, where one
+    is given, stands in the same document. This holds for an item of one common word too.
+
+    Words are runs of letters and digits, in lower case. Missing or empty texts match nothing. A missing id stays missing; rows that
     repeat a document or an item give one pair.
     """
     texts = docs.select(id_of(id_column).alias("id"), F.lower(text_of(text_column)).alias("text"))
@@ -100,9 +112,10 @@ def find_leaks(
     blocks = items.count() // ITEM_BLOCK + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        grouped = _group_items([(r.item, r.text, r.answer) for r in rows], space, answer_words, max(certain, likely))
+        rows = [(r.item, r.text, r.answer) for r in rows]
+        grouped, short = _group_items(rows, space, answer_words, max(certain, likely)), _short_items(rows)
         places = texts.mapInArrow(
-            lambda it, g=grouped: _search(it, g, space, cosine, certain, likely),
+            lambda it, g=grouped, s=short: _search(it, g, s, space, cosine, certain, likely),
             "id long, item long, overlap double, cosine double, has_answer boolean, first_word long, last_word long",
         )
         found = places if found is None else found.unionAll(places)
@@ -206,6 +219,16 @@ def _hashed(texts: list[str]) -> list[np.ndarray]:
     return [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
 
 
+def _short_items(rows: list[tuple[int, str, str | None]]) -> list[ShortItems]:
+    words, answers = _hashed([t for _, t, _ in rows]), _hashed([a or "" for _, _, a in rows])
+    out = []
+    for length in range(1, LEAST_WORDS):
+        grams = sorted((int(ngrams(w, length)[0]), i) for i, w in enumerate(words) if len(w) == length)
+        if grams:
+            out.append(ShortItems(length, [rows[i][0] for _, i in grams], np.array([g for g, _ in grams], np.uint64), [answers[i] for _, i in grams]))
+    return out
+
+
 def _group_items(rows: list[tuple[int, str, str | None]], space: LatentSpace, answer_words: int, certain: float) -> list[Items]:
     words, answers = _hashed([t for _, t, _ in rows]), _hashed([a or "" for _, _, a in rows])
     groups: dict[int, list[int]] = {}
@@ -245,7 +268,7 @@ def _rarer(words: np.ndarray, space: LatentSpace, certain: float) -> tuple[np.nd
 
 
 def _search(
-    batches: Iterator[pa.RecordBatch], groups: list[Items], space: LatentSpace, cosine: float, certain: float, likely: float
+    batches: Iterator[pa.RecordBatch], groups: list[Items], short: list[ShortItems], space: LatentSpace, cosine: float, certain: float, likely: float
 ) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     masks = [[_masks(w) for w in g.words] for g in groups]
@@ -255,7 +278,8 @@ def _search(
     for batch in row_blocks(batches, "text", 1 << 19):
         hashes, terms, words = _terms(batch, hasher)
         rare = np.flatnonzero(known[hashes % np.uint64(len(known))])
-        ids, found = batch.column("id").to_pylist(), []
+        ids = batch.column("id").to_pylist()
+        found = [(ids[row], item, 1.0, 1.0, True, first, first + s.length) for s in short for row, item, first in _word_for_word(s, hashes, words)]
         for group, own in zip(groups, masks):
             # Windows of the items' length, at every quarter of it, and a quarter more on both sides.
             size, margin = max(1, round(group.length / STEP)) * STEP, group.length // 4
@@ -278,6 +302,29 @@ def _search(
         yield pa.record_batch([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], names)
 
 
+def _word_for_word(short: ShortItems, hashes: np.ndarray, words: Words) -> Iterator[tuple[int, int, int]]:
+    """Texts, the items that stand in them, with their answer if they have one, and each item's first word."""
+    grams = ngrams(hashes, short.length)
+    index, at = _matches(short.grams, grams, np.flatnonzero(np.isin(grams, short.grams)))
+    inside = words.row[at] == words.row[at + short.length - 1]
+    index, at = index[inside], at[inside]
+    # One place of each item in a text is enough.
+    for k in np.unique(words.row[at] * len(short.ids) + index, return_index=True)[1]:
+        row, answer = int(words.row[at[k]]), short.answers[index[k]]
+        begin, end = words.first[row], words.first[row + 1]
+        if _stands(answer, hashes[begin:end]):
+            yield row, short.ids[index[k]], int(at[k] - begin)
+
+
+def _stands(part: np.ndarray, whole: np.ndarray) -> bool:
+    """Whether `part` stands in `whole` without gaps."""
+    count = len(whole) - len(part) + 1
+    same = np.ones(max(count, 0), bool)
+    for k, word in enumerate(part):
+        same &= whole[k : k + len(same)] == word
+    return bool(same.any())
+
+
 def _matches(known: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of an index into the sorted `known` and a place of `at` where that word stands."""
     lo, hi = np.searchsorted(known, hashes[at], "left"), np.searchsorted(known, hashes[at], "right")

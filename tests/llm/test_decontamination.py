@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from participa.llm.decontamination import drop_leaks, find_leaks
 
 
@@ -19,6 +21,7 @@ def test_finds_planted_items_and_no_others(spark, prose):
     planted.add((300, 14))
     docs += [(400, items[10][1]), (401, None), (402, ""), (403, "w1 w2"), (None, items[9][1]), (404, "x" * 50_000), (400, items[10][1])]
     planted |= {(400, 10), (None, 9)}
+    planted |= {(d, 90) for d, t in docs if t and re.search(r"\bw1\W+w2\b", t.lower())}
     table = spark.createDataFrame([(d, t, 0, d) for d, t in docs], "doc_id long, text string, item int, id long").repartition(5)
     benchmark = spark.createDataFrame(items + items[:2], "item_id long, text string")
     found = find_leaks(table, benchmark).collect()
@@ -60,6 +63,14 @@ def test_reworded_items_are_found_at_any_rate_and_position(spark, prose):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
 
 
+def test_short_items_stand_word_for_word(spark):
+    texts = ["So: what is an OX? A bull.", "what is an ox", "what is the ox? a bull", "what is", "an ox", "Name the river!", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    items = [(1, "What is an ox?", "A bull"), (2, "Name the river", None), (3, "ox", "bull"), (4, "?", None)]
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string, answer string"), answer_column="answer").collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.last_word) for r in found} == {(0, 1, 1, 5), (5, 2, 0, 3), (0, 3, 4, 5), (2, 3, 3, 4)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert find_leaks(none, none.toDF("item_id", "text")).count() == 0
