@@ -34,6 +34,11 @@ def id_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("bigint"), F.lit(-(2**63)))
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """A number for a row's id and text together, as rows can lack an id or repeat one."""
+    return F.xxhash64(id_of(id_column), text_of(text_column))
+
+
 def given_id(column: str, name: str) -> Column:
     """Undo `id_of`: the smallest id becomes null again."""
     return F.when(F.col(column) != F.lit(-(2**63)), F.col(column)).alias(name)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from participa.llm.corpus import given_id, id_of, stored, text_of
+from participa.llm.corpus import given_id, id_of, row_key, stored, text_of
 from participa.llm.words import WordHasher, Words, gather_ranges, ngrams, row_blocks, split_words, text_bytes
 
 # Hashed vocabulary, latent directions, and words per passage of the decomposition.
@@ -125,11 +125,12 @@ def find_leaks(
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options: object) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: object) -> DataFrame:
     """The documents without any benchmark item, with all their columns."""
-    leaks = find_leaks(docs, benchmark, id_column=id_column, **options)
-    gone = stored(leaks.select(F.col(id_column).alias("_gone")).distinct(), "leaks")
-    return docs.join(gone, F.col(f"`{id_column}`").eqNullSafe(F.col("_gone")), "left_anti")
+    key = row_key(id_column, text_column)
+    leaks = find_leaks(docs.select(key.alias("_gone"), text_column), benchmark, id_column="_gone", text_column=text_column, **options)
+    gone = stored(leaks.select("_gone").distinct(), "leaks")
+    return docs.join(gone, key == F.col("_gone"), "left_anti")
 
 
 def latent_space(texts: DataFrame) -> LatentSpace:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from participa.llm.corpus import given_id, id_of, stored, text_of
+from participa.llm.corpus import given_id, id_of, row_key, stored, text_of
 from participa.llm.words import WordHasher, ngrams, row_blocks, split_words, text_bytes
 
 # N-grams are counted in this many bins, so a model has a fixed size.
@@ -38,11 +38,26 @@ def sample_by_importance(
     A missing or empty text weighs 0, as both models give it the same chance. A missing id counts
     as the smallest. Without any target document in `docs` all are kept.
     """
-    texts = docs.select(id_of(id_column).alias("id"), text_of(text_column).alias("text"))
+    decided = _decide(docs, target, retain, sample_size, id_column, text_column)
+    return decided.select(given_id("id", id_column), "log_weight", "key", "kept")
+
+
+def keep_sampled(
+    docs: DataFrame, target: DataFrame, retain: float = 0.995, sample_size: int = 20_000, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The documents that `sample_by_importance` keeps, with all their columns."""
+    decided = _decide(docs, target, retain, sample_size, id_column, text_column)
+    gone = decided.where("not kept").select(F.col("row").alias("_gone")).distinct()
+    return docs.join(gone, row_key(id_column, text_column) == F.col("_gone"), "left_anti")
+
+
+def _decide(docs: DataFrame, target: DataFrame, retain: float, sample_size: int, id_column: str, text_column: str) -> DataFrame:
+    """Each document's id, row key, log_weight, sampling key and whether it is kept."""
+    texts = docs.select(id_of(id_column).alias("id"), row_key(id_column, text_column).alias("row"), text_of(text_column).alias("text"))
     wanted = target.select(F.col(id_column).cast("bigint").alias("id")).dropna().distinct()
     wanted = wanted.orderBy(F.xxhash64("id"), "id").limit(sample_size).withColumn("fits", F.lit(True))
     wanted = F.broadcast(stored(wanted, "target-sample"))
-    marked = texts.join(wanted, "id", "left").select("id", "text", F.coalesce("fits", F.lit(False)).alias("fits"))
+    marked = texts.join(wanted, "id", "left").select("id", "row", "text", F.coalesce("fits", F.lit(False)).alias("fits"))
     counts = (
         marked.mapInArrow(_count, "bin int, corpus long, target long")
         .groupBy("bin")
@@ -52,20 +67,13 @@ def sample_by_importance(
     corpus, wanted_counts = np.zeros(BINS, np.int64), np.zeros(BINS, np.int64)
     corpus[counts["bin"]], wanted_counts[counts["bin"]] = counts["corpus"], counts["target"]
     noise = -F.log(-F.log((F.pmod(F.xxhash64(F.lit("gumbel"), "id"), F.lit(1 << 40)) + 0.5) / float(1 << 40)))
-    weighed = marked.mapInArrow(lambda it: _weigh(it, corpus, wanted_counts), "id long, log_weight double").withColumn("key", F.col("log_weight") + noise)
+    weighed = marked.mapInArrow(lambda it: _weigh(it, corpus, wanted_counts), "id long, row long, log_weight double").withColumn("key", F.col("log_weight") + noise)
     weighed = stored(weighed, "weights")
     tested = weighed.join(wanted, "id")
     least = tested.agg(F.percentile_approx("key", 1 - retain, 100_000)).first()[0]
     # The k documents with the greatest keys are those from this key on.
     kept = F.col("key") >= F.lit(float("-inf") if least is None else float(least))
-    return weighed.select(given_id("id", id_column), "log_weight", "key", kept.alias("kept"))
-
-
-def keep_sampled(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", **options: object) -> DataFrame:
-    """The documents that `sample_by_importance` keeps, with all their columns."""
-    decided = sample_by_importance(docs, target, id_column=id_column, **options)
-    gone = decided.where("not kept").select(F.col(id_column).alias("_gone")).distinct()
-    return docs.join(gone, F.col(f"`{id_column}`").eqNullSafe(F.col("_gone")), "left_anti")
+    return weighed.select("id", "row", "log_weight", "key", kept.alias("kept"))
 
 
 def _bins(batch: pa.RecordBatch, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -106,4 +114,4 @@ def _weigh(batches: Iterator[pa.RecordBatch], corpus: np.ndarray, target: np.nda
         wanted = target[bins] - own * fits[row] + 1
         ratio = np.log(wanted / (corpus[bins] - own + 1)) + scale if target.any() else np.zeros(len(own))
         weight = np.bincount(row, weights=own * ratio, minlength=batch.num_rows).astype(np.float64)
-        yield pa.record_batch({"id": batch.column("id"), "log_weight": weight})
+        yield pa.record_batch({"id": batch.column("id"), "row": batch.column("row"), "log_weight": weight})

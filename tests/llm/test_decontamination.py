@@ -71,6 +71,13 @@ def test_short_items_stand_word_for_word(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.last_word) for r in found} == {(0, 1, 1, 5), (5, 2, 0, 3), (0, 3, 4, 5), (2, 3, 3, 4)}
 
 
+def test_only_the_leaking_row_of_an_id_goes(spark, prose):
+    item, clean = prose(30), prose(50)
+    docs = spark.createDataFrame([(None, f"{item} end"), (None, clean), (1, f"{item} end"), (1, clean)], "doc_id long, text string")
+    left = drop_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in left} == {(None, clean), (1, clean)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert find_leaks(none, none.toDF("item_id", "text")).count() == 0

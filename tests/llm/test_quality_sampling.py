@@ -35,6 +35,15 @@ def test_keeps_good_and_drops_junk(spark, prose):
     assert left.count() == sum(r.kept for r in decided)
 
 
+def test_only_the_rejected_row_of_an_id_goes(spark, prose):
+    good, junk = prose(80) + ".", "!! " * 5_000
+    rows = [(d, t) for d, t, _ in corpus(prose)] + [(None, good), (None, junk), (700, good), (700, junk)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    target = spark.createDataFrame([(d,) for d, _, good in corpus(prose) if good], "doc_id long")
+    left = {(r.doc_id, r.text) for r in keep_sampled(docs, target).where("doc_id is null or doc_id = 700").collect()}
+    assert left == {(None, good), (700, good)}
+
+
 def test_without_target_all_stay(spark, prose):
     docs = spark.createDataFrame([(1, prose(9)), (2, None)], "doc_id long, text string")
     assert [r.kept for r in sample_by_importance(docs, docs.select("doc_id").where("false")).collect()] == [True, True]
