@@ -32,11 +32,11 @@ def sample_by_importance(
     """Each document's log_weight, its sampling key and whether it is kept.
 
     `target` holds the ids of documents of the wanted kind. A sample of at most `sample_size` of them
-    (those with the least hash of the id) fits the target model. It also sets k, so that the
-    selection keeps the share `retain` of it. Everything else covers all documents. The noise depends on the id alone, so a rerun keeps the same documents.
+    (those with the least hash of the id) fits the target model. All of them set k, so that the
+    selection keeps the share `retain` of them. Everything else covers all documents. The noise depends on the id alone, so a rerun keeps the same documents.
 
     A missing or empty text weighs 0, as both models give it the same chance. A missing id counts
-    as the smallest. Without any target document in `docs` all are kept.
+    as the smallest. Without any target text in `docs` to fit the model all are kept.
     """
     decided = _decide(docs, target, retain, sample_size, id_column, text_column)
     return decided.select(given_id("id", id_column), "log_weight", "key", "kept")
@@ -54,10 +54,10 @@ def keep_sampled(
 def _decide(docs: DataFrame, target: DataFrame, retain: float, sample_size: int, id_column: str, text_column: str) -> DataFrame:
     """Each document's id, row key, log_weight, sampling key and whether it is kept."""
     texts = docs.select(id_of(id_column).alias("id"), row_key(id_column, text_column).alias("row"), text_of(text_column).alias("text"))
-    wanted = target.select(F.col(id_column).cast("bigint").alias("id")).dropna().distinct()
-    wanted = wanted.orderBy(F.xxhash64("id"), "id").limit(sample_size).withColumn("fits", F.lit(True))
-    wanted = F.broadcast(stored(wanted, "target-sample"))
-    marked = texts.join(wanted, "id", "left").select("id", "row", "text", F.coalesce("fits", F.lit(False)).alias("fits"))
+    wanted = stored(target.select(F.col(id_column).cast("bigint").alias("id")).dropna().distinct(), "target")
+    sample = wanted.orderBy(F.xxhash64("id"), "id").limit(sample_size).withColumn("fits", F.lit(True))
+    sample = F.broadcast(stored(sample, "target-sample"))
+    marked = texts.join(sample, "id", "left").select("id", "row", "text", F.coalesce("fits", F.lit(False)).alias("fits"))
     counts = (
         marked.mapInArrow(_count, "bin int, corpus long, target long")
         .groupBy("bin")
@@ -70,7 +70,7 @@ def _decide(docs: DataFrame, target: DataFrame, retain: float, sample_size: int,
     weighed = marked.mapInArrow(lambda it: _weigh(it, corpus, wanted_counts), "id long, row long, log_weight double").withColumn("key", F.col("log_weight") + noise)
     weighed = stored(weighed, "weights")
     tested = weighed.join(wanted, "id")
-    least = tested.agg(F.percentile_approx("key", 1 - retain, 100_000)).first()[0]
+    least = tested.agg(F.percentile_approx("key", 1 - retain, 100_000)).first()[0] if wanted_counts.any() else None
     # The k documents with the greatest keys are those from this key on.
     kept = F.col("key") >= F.lit(float("-inf") if least is None else float(least))
     return weighed.select("id", "row", "log_weight", "key", kept.alias("kept"))

@@ -44,6 +44,13 @@ def test_only_the_rejected_row_of_an_id_goes(spark, prose):
     assert left == {(None, good), (700, good)}
 
 
+def test_cut_off_rests_on_all_target_documents(spark, prose):
+    docs = spark.createDataFrame([(d, t) for d, t, _ in corpus(prose)], "doc_id long, text string")
+    target = {d for d, _, good in corpus(prose) if good}
+    decided = sample_by_importance(docs, spark.createDataFrame([(d,) for d in target], "doc_id long"), retain=0.9, sample_size=40).collect()
+    assert abs(sum(r.kept for r in decided if r.doc_id in target) - 0.9 * len(target)) <= 1
+
+
 def test_without_target_all_stay(spark, prose):
     docs = spark.createDataFrame([(1, prose(9)), (2, None)], "doc_id long, text string")
     assert [r.kept for r in sample_by_importance(docs, docs.select("doc_id").where("false")).collect()] == [True, True]
