@@ -47,5 +47,18 @@ def test_long_and_crowded_conversations_are_split_without_loss(spark):
     assert rows[None, "a", None, 0].n_turns == rows[7, "a", None, 0].n_turns == rows[7, "a", 0, 0].n_turns == 1
 
 
+def test_later_parts_begin_with_their_context(spark):
+    turns = [(1, 0, "system", "Be brief.", None)] + [(1, i, "ab"[i % 2], f"t{i}.", None) for i in [*range(1, 10), 30, 31]]
+    rows = views(rotate_perspectives(spark.createDataFrame(turns, SCHEMA), turns_per_record=4, context_turns=3))
+    said = {p: [line.removesuffix("<|im_end|>") for line in rows[1, "a", p, 0].rendered.split("\n")[1::2]] for p in (0, 1, 2, 7)}
+    assert said[0] == ["Be brief.", "t1.", "t2.", "t3."]
+    assert said[1] == ["Be brief.", "t1.", "t2.", "t3.", "t4.", "t5.", "t6.", "t7."]
+    assert said[2] == ["Be brief.", "t5.", "t6.", "t7.", "t8.", "t9."]
+    assert said[7] == ["Be brief.", "t7.", "t8.", "t9.", "t30.", "t31."]
+    last = rows[1, "a", 7, 0]
+    assert last.n_turns == 2
+    assert [last.rendered[s.begin : s.end] for s in last.loss_spans] == ["t30.<|im_end|>"]
+
+
 def test_empty_table(spark):
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
