@@ -14,6 +14,7 @@ from participa.llm.license_scan import license_report
 from participa.llm.minhash_dedup import near_duplicates
 from participa.llm.packing import pack_documents
 from participa.llm.quality_sampling import sample_by_importance
+from participa.llm.simhash_dedup import simhash_groups
 from participa.llm.substring_dedup import remove_repeated_passages
 from participa.llm.token_files import read_token_files, write_token_files
 from participa.llm.tokenizing import tokenizer_file
@@ -76,3 +77,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Places of all documents' pieces in training sequences of 2048 tokens."""
     pieces = pack_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most two bits."""
+    return simhash_groups(read_table(spark, root, "documents"), shingle_words=3)
