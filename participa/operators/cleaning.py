@@ -112,18 +112,22 @@ def invalid_production_rows(productions: DataFrame) -> DataFrame:
     )
 
 
-def ingest_productions(productions: DataFrame) -> Ingested:
-    """Quarantine rows with a missing or impossible year, keep the latest valid version of each production.
-
-    Title, subtype, production type and ISSN lose leading and trailing white
-    space; everything else is kept as extracted.
-    """
+def latest_valid_productions(productions: DataFrame) -> Ingested:
+    """Quarantine rows with a missing or impossible year, keep the latest valid version of each production as extracted."""
     flagged = productions.withColumn("reason", production_reason(productions))
-    quarantine = flagged.where(F.col("reason").isNotNull())
     valid = flagged.where(F.col("reason").isNull()).drop("reason")
-    latest = latest_productions(valid)
-    kept = latest.select(*[strip_edges(c).alias(c) if c in PRODUCTION_TRIMMED_COLUMNS else F.col(c) for c in latest.columns])
-    return Ingested(kept, quarantine)
+    return Ingested(latest_productions(valid), flagged.where(F.col("reason").isNotNull()))
+
+
+def trim_productions(productions: DataFrame) -> DataFrame:
+    """Title, subtype, production type and ISSN without leading and trailing white space."""
+    return productions.select(*[strip_edges(c).alias(c) if c in PRODUCTION_TRIMMED_COLUMNS else F.col(c) for c in productions.columns])
+
+
+def ingest_productions(productions: DataFrame) -> Ingested:
+    """The latest valid version of each production with trimmed texts, and the rows quarantined for their year."""
+    latest, quarantine = latest_valid_productions(productions)
+    return Ingested(trim_productions(latest), quarantine)
 
 
 # --- programs --------------------------------------------------------------
@@ -197,7 +201,8 @@ def ingest_authors(authors: DataFrame, productions: DataFrame) -> Ingested:
 
     `productions` is the kept output of `ingest_productions`; each authorship
     takes year and program_id from its production's kept row, and its name
-    is stored normalized.
+    is stored normalized. The `reported_` columns and extracted_at hold the
+    author row as extracted, to compare it with rows that arrive later.
     """
     keyed = with_person_key(authors)
     parents = productions.select("production_id", F.col("year").alias("_p_year"), F.col("program_id").alias("_p_program"))
@@ -219,6 +224,10 @@ def ingest_authors(authors: DataFrame, productions: DataFrame) -> Ingested:
         "link_type",
         "degree_level",
         "author_area",
+        F.col("author_name").alias("reported_name"),
+        F.col("year").alias("reported_year"),
+        F.col("program_id").alias("reported_program"),
+        "extracted_at",
     )
     return Ingested(kept, quarantine)
 

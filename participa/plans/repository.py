@@ -2,10 +2,15 @@
 
 A load that produces rows for some years replaces exactly those year folders
 and leaves every other year as stored. New production rows are appended to
-their year as further versions; readers get the latest version of each
-production (`current_productions`). The cost of a merge thus follows the
+their year as further versions, as extracted; readers get the latest version of
+each production (`current_productions`). The cost of a merge thus follows the
 batch and not the table. `compact_productions` writes the current versions to
 a fresh folder, to be run now and then.
+
+Reloading a year replaces what is current in it. A production that the fresh
+extract no longer has leaves a row marked `removed`, so that an older version
+in another year doesn't come back; one that it has in an older version takes
+the time of the row it replaces as `outranks`.
 """
 
 from __future__ import annotations
@@ -53,6 +58,8 @@ PROGRAM_COLUMNS = [
 FUNDER_COLUMNS = ["project_id", "year", "program_id", "institution", "funder_name", "funding_nature", "funding_program"]
 AUTHORSHIP_COLUMNS = ["production_id", "person_key", "person_id", "year", "program_id", "author_order", "author_name", "link_type", "degree_level", "author_area"]
 
+OUTPUT_COLUMNS = ["production_id", "year", "program_id", "subtype", "project_id", *consolidate.PROGRAM_ATTRIBUTES, "institution", "n_funders", "is_funded"]
+
 
 def write_table(df: DataFrame, path: str, partition_by: str | Sequence[str] = "year") -> None:
     """Write `df` under `path`, replacing only the partitions present in `df`."""
@@ -79,6 +86,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
 
 
+def replace_years(df: DataFrame, path: str, years: Sequence[int]) -> None:
+    """Replace the stored rows of exactly `years` by those of `df`, which may read the same table."""
+    checkpoint_root(df.sparkSession)
+    rows = df.where(F.col("year").isin(list(years))).checkpoint()
+    write_table(rows, path)
+    filled = {r.year for r in rows.select("year").distinct().collect()}
+    for year in set(years) - filled:
+        write_year(rows, path, year)
+
+
 def write_year(df: DataFrame, path: str, year: int) -> None:
     """Replace the stored rows of `year` by those of `df`, also when it has none."""
     df.where(F.col("year") == year).drop("year").write.mode("overwrite").parquet(f"{path}/year={year}")
@@ -94,15 +111,33 @@ def write_quarantine(df: DataFrame, path: str, batch: str = "initial") -> None:
     write_table(df.withColumn("batch", F.lit(batch)), path, ["batch", "reason"])
 
 
+VERSIONS = T.StructType([*schemas.PRODUCTIONS.fields, T.StructField("outranks", T.TimestampType()), T.StructField("removed", T.BooleanType())])
+
+
+def production_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored row at `path`; none when nothing has been written there yet."""
+    try:
+        return spark.read.schema(VERSIONS).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], VERSIONS)
+
+
+def _winning_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The row that decides on each production: its latest version, or the mark of its removal."""
+    rest = [c for c in PRODUCTION_COLUMNS if c not in ("production_id", "extracted_at")]
+    order = [F.coalesce("outranks", "extracted_at").desc(), F.col("outranks").isNull(), *cleaning.ascending_nulls_last(rest)]
+    return cleaning.first_per_key(production_versions(spark, path), ["production_id"], order)
+
+
 def current_productions(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of each production stored at `path`."""
-    return cleaning.ingest_productions(read_or_empty(spark, path, schemas.PRODUCTIONS)).kept.select(*PRODUCTION_COLUMNS)
+    return cleaning.trim_productions(_winning_versions(spark, path).where("removed is null").select(*PRODUCTION_COLUMNS))
 
 
 def compact_productions(spark: SparkSession, path: str, target: str) -> DataFrame:
-    """Write the current productions of `path` to the new folder `target`, without older versions."""
-    write_table(current_productions(spark, path), target)
-    return read_table(spark, target, PRODUCTION_COLUMNS)
+    """Write the productions of `path` to the new folder `target`, without older versions."""
+    write_table(_winning_versions(spark, path), target)
+    return current_productions(spark, target)
 
 
 # --- ingestion jobs --------------------------------------------------------
@@ -117,11 +152,11 @@ def store_programs(spark: SparkSession, programs: DataFrame, root: str) -> DataF
 
 
 def store_productions(spark: SparkSession, productions: DataFrame, root: str) -> DataFrame:
-    """Quarantine invalid rows, keep the latest version per production, store by year."""
-    result = cleaning.ingest_productions(productions)
+    """Quarantine invalid rows, store the latest version per production by year and return the current productions."""
+    result = cleaning.latest_valid_productions(productions)
     write_quarantine(result.quarantine, f"{root}/quarantine/productions")
     write_table(result.kept, f"{root}/productions")
-    return read_table(spark, f"{root}/productions", PRODUCTION_COLUMNS)
+    return current_productions(spark, f"{root}/productions")
 
 
 def store_authorships(spark: SparkSession, authors: DataFrame, productions: DataFrame, root: str) -> DataFrame:
@@ -140,16 +175,10 @@ def store_funders(spark: SparkSession, funders: DataFrame, root: str) -> DataFra
     return read_table(spark, f"{root}/funders", FUNDER_COLUMNS)
 
 
-def write_repository(tables: Mapping[str, DataFrame], root: str, years: Sequence[int] | None = None) -> None:
-    """Store each table under `root/<name>`, partitioned by year, replacing only the years it holds.
-
-    With `years`, exactly these are replaced, and one without rows becomes empty.
-    """
+def write_repository(tables: Mapping[str, DataFrame], root: str, years: Sequence[int]) -> None:
+    """Replace the rows of exactly `years` in each table `root/<name>`; a year without rows becomes empty."""
     for name, df in tables.items():
-        if years is None:
-            write_table(df, f"{root}/{name}")
-        for year in years or ():
-            write_year(df, f"{root}/{name}", year)
+        replace_years(df, f"{root}/{name}", years)
 
 
 def build_repository(
@@ -172,26 +201,7 @@ def build_repository(
     stored_funders = store_funders(spark, funders, root)
     outputs = consolidate.build_outputs(stored_productions, stored_programs, stored_funders)
     write_table(outputs, f"{root}/outputs")
-    return read_table(
-        spark,
-        f"{root}/outputs",
-        [
-            "production_id",
-            "year",
-            "program_id",
-            "subtype",
-            "project_id",
-            "uf",
-            "region",
-            "broad_area",
-            "knowledge_area",
-            "capes_grade",
-            "modality",
-            "institution",
-            "n_funders",
-            "is_funded",
-        ],
-    )
+    return read_table(spark, f"{root}/outputs", OUTPUT_COLUMNS)
 
 
 def store_author_genders(spark: SparkSession, authors: DataFrame, name_genders: DataFrame, root: str) -> DataFrame:
@@ -200,7 +210,7 @@ def store_author_genders(spark: SparkSession, authors: DataFrame, name_genders:
     return read_table(spark, f"{root}/author_genders")
 
 
-REPOSITORY_TABLES = ("programs", "funders", "productions", "authorships", "author_genders", "outputs")
+REPOSITORY_TABLES = ("programs", "funders", "productions", "authorships", "author_genders", "gendered_authorships", "outputs")
 
 
 def query_repository(spark: SparkSession, root: str, sql: str, args: Mapping[str, object] | None = None) -> DataFrame:
@@ -218,14 +228,20 @@ def query_repository(spark: SparkSession, root: str, sql: str, args: Mapping[str
 
 
 def reload_year(spark: SparkSession, table_path: str, extract: DataFrame, year: int) -> DataFrame:
-    """Replace the stored productions of one year with the ingested fresh extract of that year.
+    """Replace the stored productions of one year with the valid rows of a fresh extract, and return the current ones.
 
-    Only the folder of that year is rewritten; every other year stays as
-    stored. An extract without valid rows leaves the year empty. Reloading
-    the same extract twice gives the same table.
+    Only the folder of that year is rewritten. An extract without valid rows leaves the year empty, and reloading
+    the same extract twice gives the same table. Merges and reloads can follow each other in any order.
     """
-    write_year(cleaning.ingest_productions(extract).kept, table_path, year)
-    return read_table(spark, table_path, PRODUCTION_COLUMNS)
+    checkpoint_root(spark)
+    fresh = cleaning.latest_valid_productions(extract.where(F.col("year") == year)).kept
+    time = F.coalesce("outranks", "extracted_at")
+    held = _winning_versions(spark, table_path).where(F.col("year") == year).select("production_id", time.alias("held"))
+    joined = fresh.join(held, "production_id", "full")
+    gone = F.col("extracted_at").isNull()
+    rows = joined.withColumn("outranks", F.when(gone | (F.col("held") > F.col("extracted_at")), F.col("held"))).withColumn("removed", F.when(gone, True))
+    write_year(rows.withColumn("year", F.lit(year)).drop("held").checkpoint(), table_path, year)
+    return current_productions(spark, table_path)
 
 
 def merge_production_revisions(spark: SparkSession, table_path: str, batch: DataFrame, quarantine_path: str, batch_name: str) -> DataFrame:
@@ -235,7 +251,7 @@ def merge_production_revisions(spark: SparkSession, table_path: str, batch: Data
     result equals ingesting all extracts at once, and merging the same batch
     again changes nothing.
     """
-    result = cleaning.ingest_productions(batch)
+    result = cleaning.latest_valid_productions(batch)
     write_quarantine(result.quarantine, quarantine_path, batch_name)
     append_versions(result.kept, table_path)
     return current_productions(spark, table_path)

@@ -40,12 +40,51 @@ def test_merge_equals_ingesting_everything(spark, tmp_path):
 
 def test_reload_replaces_one_year_even_by_nothing(spark, tmp_path):
     table = f"{tmp_path}/productions"
-    repository.write_table(cleaning.ingest_productions(productions(spark, OLD)).kept, table)
+    merge(spark, tmp_path, OLD)
     fresh = productions(spark, [(7, 2022, "fresh", 3)])
     assert {(r.production_id, r.year) for r in repository.reload_year(spark, table, fresh, 2022).collect()} == {(1, 2021), (7, 2022)}
     assert {(r.production_id, r.year) for r in repository.reload_year(spark, table, fresh.where("false"), 2022).collect()} == {(1, 2021)}
 
 
+def merge(spark, tmp_path, rows, name="batch"):
+    return repository.merge_production_revisions(spark, f"{tmp_path}/productions", productions(spark, rows), f"{tmp_path}/bad", name)
+
+
+def current(df):
+    return {(r.production_id, r.year, r.title) for r in df.collect()}
+
+
+def test_reload_after_a_move_brings_back_no_old_version(spark, tmp_path):
+    merge(spark, tmp_path, [(1, 2021, "old", 1), (2, 2022, "b", 1)])
+    merge(spark, tmp_path, [(1, 2022, "moved", 2)])
+    table, fresh = f"{tmp_path}/productions", productions(spark, [(2, 2022, "b2", 3)])
+    for _ in range(2):
+        assert current(repository.reload_year(spark, table, fresh, 2022)) == {(2, 2022, "b2")}
+    # What was removed stays so when its batch is merged again, and returns with a newer version.
+    assert current(merge(spark, tmp_path, [(1, 2022, "moved", 2)])) == {(2, 2022, "b2")}
+    assert current(repository.compact_productions(spark, table, f"{tmp_path}/compact")) == {(2, 2022, "b2")}
+    assert current(merge(spark, tmp_path, [(1, 2021, "again", 4)])) == {(2, 2022, "b2"), (1, 2021, "again")}
+
+
+def test_reload_after_merges_returns_one_version_each(spark, tmp_path):
+    merge(spark, tmp_path, [(1, 2021, "a", 1), (2, 2022, "b", 1)])
+    merge(spark, tmp_path, [(1, 2021, "a2", 2)])
+    fresh = productions(spark, [(2, 2022, "older", 1), (3, 2022, "c", 3)])
+    assert current(repository.reload_year(spark, f"{tmp_path}/productions", fresh, 2022)) == {(1, 2021, "a2"), (2, 2022, "older"), (3, 2022, "c")}
+
+
+def test_reload_can_put_back_an_older_version(spark, tmp_path):
+    merge(spark, tmp_path, [(1, 2021, "first", 1), (1, 2022, "third", 3)])
+    merge(spark, tmp_path, [(1, 2021, "second", 2)])
+    fresh = productions(spark, [(1, 2022, "first of the year", 1)])
+    assert current(repository.reload_year(spark, f"{tmp_path}/productions", fresh, 2022)) == {(1, 2022, "first of the year")}
+
+
+def test_merged_titles_keep_their_order_of_ties(spark, tmp_path):
+    merge(spark, tmp_path, [(1, 2022, " B", 1)])
+    assert current(merge(spark, tmp_path, [(1, 2022, "A", 1)])) == {(1, 2022, "B")}
+
+
 def test_production_stream_with_restart_equals_batch(spark, tmp_path):
     # The padded title wins its tie by the order of the text as extracted.
     parts = [NEW, OLD + [(9, 2022, " B", 3)], [(9, 2022, "A", 3)]]
