@@ -7,6 +7,8 @@ and returns it unevaluated.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from participa.operators import cleaning, consolidate, entities, gender, indicators
 from participa.plans.study import Study
 from participa.session import scratch_path
+from participa.sources.extracts import read_authors, read_funders, read_productions, read_programs
 
 # --- cleaning --------------------------------------------------------------
 
@@ -402,6 +405,24 @@ def ingest_funders(spark: SparkSession, root: str, out: str | None = None) -> Da
     return repository.store_funders(spark, Study.open(spark, root).tables.funders, _repository_root(spark, out))
 
 
+def import_csv_extracts(
+    spark: SparkSession, root: str, out: str | None = None, renames: Mapping[str, Mapping[str, str]] | None = None, **options: str
+) -> DataFrame:
+    """Import the CSV files in `root/programs`, `productions`, `authors` and `funders` into typed tables at `out`.
+
+    Each folder can hold any number of files, each with its own order of columns. `renames` gives the columns
+    their names for headers that differ, per table, and `options` the separator (`sep`), `encoding` and so
+    on. A file without a required column stops the import before anything is written. No row is checked,
+    changed or dropped here. Returns the imported productions.
+    """
+    readers = {"programs": read_programs, "productions": read_productions, "authors": read_authors, "funders": read_funders}
+    target = _repository_root(spark, out)
+    tables = {name: read(spark, f"{root}/{name}", (renames or {}).get(name), "csv", **options) for name, read in readers.items()}
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+    return spark.read.schema(tables["productions"].schema).parquet(f"{target}/productions.parquet")
+
+
 def build_repository(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest all extracts of `root` into the repository at `out` and return its outputs table."""
     from participa.plans import repository

@@ -8,7 +8,9 @@ share a layout are read in one scan; only layouts that differ are unioned.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,15 +81,24 @@ def union_extracts(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def _csv_layouts(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> dict[tuple, list[str]]:
-    """Group the CSV files at `paths` (files or folders) by header, reading only each file's first line."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).select("path").distinct()
+    """Group the CSV files at `paths` (files or folders) by header.
+
+    One job finds the first line of every file, wherever the file lies; only these lines reach the caller.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(list(paths)).select("value", F.monotonically_increasing_id().alias("at"), "_metadata")
+    first = lines.where("_metadata.file_block_start = 0").groupBy(F.col("_metadata.file_path").alias("path")).agg(F.min_by("value", "at").alias("line"))
     layouts: dict[tuple, list[str]] = {}
-    for row in files.sort("path").toLocalIterator():
-        header = tuple(spark.read.options(**{**options, "multiLine": "false"}).csv(row.path).columns)
-        layouts.setdefault(header, []).append(row.path)
+    for row in first.select("path", F.decode(F.col("line").cast("binary"), options["encoding"]).alias("line")).sort("path").collect():
+        header = next(csv.reader([row.line.removeprefix("\ufeff")], delimiter=options["sep"], quotechar=options["quote"]))
+        layouts.setdefault(tuple(header), []).append(unquote(row.path))
     return layouts
 
 
+def _filled_text(df: DataFrame) -> DataFrame:
+    """Empty texts as missing values, whether they stood in quotes or not."""
+    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+
+
 def read_extracts(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -103,7 +114,8 @@ def read_extracts(
     Parquet files are read in a single scan with schema merging, which binds
     by name. CSV files are read as strings, one scan per distinct header,
     then cast; the defaults are a header row, `;`, ISO-8859-1 and quoted
-    fields that may hold line breaks. `options` overrides them: with
+    fields that may hold line breaks. Texts stay as they are, but for empty ones, which become
+    NULL. `options` overrides the defaults: with
     `multiLine='false'` large files without such fields are split across tasks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -114,7 +126,7 @@ def read_extracts(
     if format == "csv":
         opts = {**CSV_DEFAULTS, **{k: str(v) for k, v in options.items()}, "inferSchema": "false"}
         frames = [
-            bind_to_schema(spark.read.options(**opts).csv(group), schema, required, rename)
+            bind_to_schema(_filled_text(spark.read.options(**opts).csv(group)), schema, required, rename)
             for group in _csv_layouts(spark, paths, opts).values()
         ]
         return union_extracts(frames)

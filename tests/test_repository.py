@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 
 import pytest
 
 from participa import schemas
 from participa.operators import cleaning
-from participa.plans import repository
-from participa.sources.extracts import read_productions
+from participa.plans import jobs, repository
+from participa.sources.extracts import MissingColumnError, read_productions
 from participa.streaming import ingest
 from tests.compare import spark_rows
 
@@ -115,6 +116,30 @@ def test_csv_folder_with_other_column_order_and_line_breaks(spark, tmp_path):
     assert rows == {(1, 2021, 'first\nsecond; "third" ção', None), (2, 2022, "plain", "P1")}
 
 
+def test_import_of_csv_folders(spark, tmp_path):
+    """Made-up extracts whose headers, order of columns and texts vary."""
+    texts = [' "quoted"; with\nbreaks\r\nand spaces ', "a\u0301 \u00e1", "", None, '"', ";", "\\", "# no comment", '""', "long " * 20000]
+    columns = ["production_id", "year", "title", "extracted_at"]
+    for name, extra in (("programs", "program_id"), ("authors", "production_id"), ("funders", "project_id;program_id;funder_name")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "all.csv").write_text(f"{extra};year\n" + "1;" * (extra.count(";") + 1) + "2022\n", "utf-8")
+    (tmp_path / "productions").mkdir()
+    for i, text in enumerate(texts):
+        row = {"production_id": str(i), "year": "2022", "title": text or "", "extracted_at": "2023-01-02 03:04:05.678901"}
+        order = columns[i % 4 :] + columns[: i % 4]
+        with (tmp_path / "productions" / f"part {i}%20.csv").open("w", encoding="utf-8", newline="") as file:
+            csv.writer(file, delimiter=";", lineterminator="\n").writerows([["Titulo" if c == "title" else c.upper() for c in order], [row[c] for c in order]])
+    got = jobs.import_csv_extracts(spark, str(tmp_path), f"{tmp_path}/out", {"productions": {"titulo": "title"}}, encoding="UTF-8").collect()
+    assert {r.production_id: r.title for r in got} == {i: text or None for i, text in enumerate(texts)}
+    assert {(r.year, r.extracted_at.microsecond) for r in got} == {(2022, 678901)}
+    assert spark.read.parquet(f"{tmp_path}/out/funders.parquet").first().funder_name == "1"
+
+    (tmp_path / "authors" / "bad.csv").write_text("year\n2022\n", "utf-8")
+    with pytest.raises(MissingColumnError, match="production_id"):
+        jobs.import_csv_extracts(spark, str(tmp_path), f"{tmp_path}/none", encoding="UTF-8")
+    assert not (tmp_path / "none").exists()
+
+
 @pytest.mark.parametrize("cut", [2021, 2023, 2024])
 def test_merged_grade_history_equals_full_history(spark, tmp_path, cut):
     grades = {"A": {2020: "3", 2021: "3", 2022: "4", 2023: "4", 2024: "4"}, "B": {2020: "5", 2022: "5", 2023: None, 2024: None}, "C": {2024: "3"}, "D": {2020: "6"}}
@@ -134,8 +159,6 @@ def test_merged_grade_history_equals_full_history(spark, tmp_path, cut):
 
 
 def test_saved_model_and_genders_answer_sql(spark, sf0001, tmp_path):
-    from participa.plans import jobs
-
     quality = {r.metric: r.value for r in jobs.train_gender_model(spark, sf0001, f"{tmp_path}/model").collect()}
     assert quality["accuracy"] >= 0.85 and quality["auc"] >= 0.85
     fresh, saved = jobs.predict_gender(spark, sf0001), jobs.predict_gender(spark, sf0001, f"{tmp_path}/model")
