@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from participa.operators import cleaning, consolidate, entities, gender, indicators
+from participa.operators import cleaning, consolidate, entities, factors, gender, indicators, participation
 from participa.plans.study import Study
 from participa.session import scratch_path
 from participa.sources.extracts import read_authors, read_funders, read_productions, read_programs
@@ -302,6 +302,34 @@ def funded_article_female_share(spark: SparkSession, root: str) -> DataFrame:
     return indicators.funded_article_female_share(s.funding, s.articles, s.authorships)
 
 
+def author_retention_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Women and men who begin to publish in a year, and how many still publish in each later one."""
+    s = Study.open(spark, root)
+    return participation.author_retention(s.authorships, s.scope.years)
+
+
+def female_authorship_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Odds of an authorship being a woman's for each trait of authors and programs, all other traits being equal."""
+    return factors.authorship_factors(Study.open(spark, root).authorships)
+
+
+def female_share_change_causes(spark: SparkSession, root: str) -> DataFrame:
+    """The change of the female share over the period, split into changes within groups and shifts between them."""
+    s = Study.open(spark, root)
+    return participation.share_change_causes(s.authorships, s.scope.start, s.scope.end)
+
+
+def female_share_uncertainty(spark: SparkSession, root: str) -> DataFrame:
+    """Expected female share of each state with the margin that names leave."""
+    s = Study.open(spark, root)
+    return participation.female_share_uncertainty(s.authorships, s.articles_per_state, s.labeled_names, s.predictions)
+
+
+def lead_authorship_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Women among first and last authors per knowledge area, beside the number their share of the teams suggests."""
+    return participation.lead_authorship(Study.open(spark, root).authorships)
+
+
 def state_panel(spark: SparkSession, root: str) -> DataFrame:
     """Flagship panel per state: programs, articles, F/M/U authorships and female share."""
     s = Study.open(spark, root)

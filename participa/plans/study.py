@@ -158,9 +158,9 @@ class Study:
     @cached_property
     def authorships(self) -> DataFrame:
         """Author rows of STEM articles with the article's attributes and the author's gender."""
-        attrs = self.articles.select("production_id", "year", "program_id", "uf", "region", "broad_area", "capes_grade", "modality")
+        attrs = self.articles.select(*consolidate.ARTICLE_COLUMNS)
         rows = self.gendered_authors.select(
-            "production_id", "person_key", "author_name", "link_type", "degree_level", "author_area", "first_name", "gender", "gender_source"
+            "production_id", "person_key", "author_order", "author_name", "link_type", "degree_level", "author_area", "first_name", "gender", "gender_source"
         )
         return rows.join(attrs, "production_id", "inner")
 
