@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from participa.session import checkpoint_root
+from participa.session import checkpoint_root, only_result, written
 
 
 def coauthor_pairs(authorships: DataFrame, block_size: int = 128) -> DataFrame:
@@ -159,18 +159,25 @@ def pagerank(
 def star_components(links: DataFrame) -> DataFrame:
     """Root of every linked node: from pairs (u, v) of any orderable ids to rows (node, root).
 
-    The root is the least node reachable. Alternates the large-star and
+    The root is the least node reachable. The result is written; the tables of the rounds are removed.
+    """
+    return only_result(lambda: _star_rounds(links), "components")
+
+
+def _star_rounds(links: DataFrame) -> DataFrame:
+    """The rows (node, root) of `star_components`.
+
+    Alternates the large-star and
     small-star rounds of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (SoCC 2014), until a round leaves the edge set as it was; it
     then is a star from each node to the root of its component. Every step is
     a grouped minimum and a join, so no neighbour list is collected into one
     task. Links of a node with itself are ignored.
     """
-    checkpoint_root(links.sparkSession)
 
     def settled(edges: DataFrame) -> tuple[DataFrame, tuple]:
         """The edges, cut from their lineage, with a count and an order-free digest to compare rounds by."""
-        kept = edges.distinct().checkpoint()
+        kept = written(edges.distinct(), "components")
         digest = kept.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         return kept, tuple(digest)
 

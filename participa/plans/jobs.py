@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from participa.operators import cleaning, consolidate, entities, factors, gender, indicators, participation
 from participa.plans.study import Study
-from participa.session import scratch_path
+from participa.session import only_result, scratch_path
 from participa.sources.extracts import read_authors, read_funders, read_productions, read_programs
 
 # --- cleaning --------------------------------------------------------------
@@ -519,6 +519,23 @@ def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
     return network.connected_components(authorships.select("person_key"), network.coauthor_edges(authorships))
 
 
+def coauthor_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of persons who publish more among themselves than with others."""
+    from participa.operators import communities
+
+    _, authorships, network = _coauthor_inputs(spark, root)
+    edges, programs = network.coauthor_edges(authorships), communities.main_programs(authorships)
+    return only_result(lambda: communities.coauthor_communities(authorships, edges, programs), "communities")
+
+
+def coauthor_closeness(spark: SparkSession, root: str) -> DataFrame:
+    """How close each person is to all others in the co-authorship network."""
+    from participa.operators import closeness
+
+    _, authorships, _ = _coauthor_inputs(spark, root)
+    return only_result(lambda: closeness.coauthor_closeness(authorships), "closeness")
+
+
 def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the repository from `root`, then recompute and store every dashboard indicator from it."""
     from participa.plans import repository

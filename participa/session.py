@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar years, adaptive execution for
 # run-time broadcast decisions, partition coalescing and skew splitting.
@@ -54,3 +55,38 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint directory, unique to this call."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Folders written on the way to each result that is being made.
+_ON_THE_WAY: list[list[str]] = []
+
+
+def written(df: DataFrame, name: str = "state") -> DataFrame:
+    """`df` as written to a fresh folder under the checkpoint directory.
+
+    For the state of loops: like a checkpoint it cuts the lineage, and the next plan also knows its true
+    size. A checkpointed frame keeps the estimate of its plan, which multiplies with every join; after a dozen
+    rounds that number alone keeps the planner busy for minutes.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    if _ON_THE_WAY:
+        _ON_THE_WAY[-1].append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def only_result(make: Callable[[], DataFrame], name: str = "result") -> DataFrame:
+    """Write the frame that `make` returns and remove the tables that `make` had `written` on the way."""
+    _ON_THE_WAY.append([])
+    try:
+        df = make()
+        path = scratch_path(df.sparkSession, name)
+        df.write.parquet(path)
+    finally:
+        made = _ON_THE_WAY.pop()
+    for folder in made:
+        hadoop_path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+        hadoop_path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    if _ON_THE_WAY:
+        _ON_THE_WAY[-1].append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
