@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from participa.session import scratch_path
+from participa.session import written
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,9 +19,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later stages then start from files that all executors share, so losing
     an executor never repeats the work before this point.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, name)
 
 
 def text_of(column: str) -> Column:

@@ -18,15 +18,17 @@ first shingle they share, counted from the rarest, comes early in both.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from participa.llm.corpus import given_id, id_of, stored, text_of
+from participa.llm.corpus import given_id, id_of, row_key, stored, text_of
 from participa.llm.words import WordHasher, Words, binary_array, mix, ngrams, row_blocks, split_words, text_bytes
 from participa.operators.network import star_components
+from participa.session import only_result
 
 # 32 bands of 4 coordinates: two sets of similarity 0.8 share no band with a chance of 5e-8.
 BANDS, BAND_ROWS = 32, 4
@@ -44,34 +46,49 @@ def near_duplicates(
     which the bands are made. Returns a row per input row: the id, n_shingles,
     component_id (the smallest id reachable over links) and kept (whether that is
     the row itself). Texts without words have no shingles and no links. A
-    missing id counts as the smallest; rows that repeat a whole row share a component.
+    missing id counts as the smallest; different texts under one id have their own links.
     """
-    texts = docs.select(id_of(id_column).alias("id"), text_of(text_column).alias("text"))
+    return _grouped_rows(docs, shingle_words, percent, id_column, text_column).drop("row")
+
+
+def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """The rows of `near_duplicates`, each with its `row_key` as row."""
+    texts = docs.select(id_of(id_column).alias("id"), row_key(id_column, text_column).alias("row"), text_of(text_column).alias("text"))
     sketches = stored(
-        texts.mapInArrow(lambda it: _sketches(it, shingle_words), "id long, n long, set_a long, set_b long, bands array<long>"), "sketches"
+        texts.mapInArrow(lambda it: _sketches(it, shingle_words), "id long, row long, n long, set_a long, set_b long, bands array<long>"), "sketches"
     )
+    texts = texts.select("row", "text")
     same_set = ["set_a", "set_b", "n"]
-    nodes = sketches.where("n > 0").groupBy(*same_set).agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
+    # A set's node is one of the rows that have it, so rows without an id or with a repeated one stay apart.
+    nodes = sketches.where("n > 0").groupBy(*same_set).agg(F.min("row").alias("node"), F.min("id").alias("first"), F.first("bands").alias("bands"))
     buckets = nodes.select("node", "n", F.posexplode("bands").alias("band", "value")).select("node", "n", F.xxhash64("band", "value").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-    buckets = stored(buckets.join(crowded, "bucket"), "buckets")
-    roots = _connect(texts, buckets, shingle_words, percent)
-    of_set = nodes.select(*same_set, "node").join(roots, "node", "left").select(*same_set, F.coalesce("root", "node").alias("root"))
-    grouped = sketches.select("id", *same_set).join(of_set, same_set, "left")
+
+    def components() -> DataFrame:
+        """The smallest id that each linked node reaches."""
+        roots = _connect(texts, stored(buckets.join(crowded, "bucket"), "buckets"), shingle_words, percent)
+        linked = roots.join(nodes.select("node", "first"), "node")
+        return linked.join(linked.groupBy("root").agg(F.min("first").alias("component")), "root").select("node", "component")
+
+    reached = only_result(components, "near-components")
+    of_set = nodes.select(*same_set, "node", "first").join(reached, "node", "left")
+    of_set = of_set.select(*same_set, F.coalesce("component", "first").alias("root"))
+    grouped = sketches.select("id", "row", *same_set).join(of_set, same_set, "left")
     component = F.coalesce("root", "id")
     return grouped.select(
         given_id("id", id_column),
         F.col("n").alias("n_shingles"),
         F.when(component != F.lit(-(2**63)), component).alias("component_id"),
         (F.col("id") == component).alias("kept"),
+        "row",
     )
 
 
 def _connect(texts: DataFrame, buckets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Roots of the nodes that have links."""
-    members = buckets.select(F.col("node").alias("id")).distinct()
+    members = buckets.select(F.col("node").alias("row")).distinct()
     sets = stored(
-        texts.join(members, "id").dropDuplicates(["id"]).mapInArrow(lambda it: _sets(it, shingle_words), "node long, shingles binary"), "shingle-sets"
+        texts.join(members, "row").dropDuplicates(["row"]).mapInArrow(lambda it: _sets(it, shingle_words), "node long, shingles binary"), "shingle-sets"
     )
     own = (
         sets.mapInArrow(_single_shingles, "shingle long, node long")
@@ -170,6 +187,7 @@ def _shingles(hashes: np.ndarray, words: Words, size: int) -> Iterator[np.ndarra
             yield ngrams(hashes[lo:hi], hi - lo) if hi > lo else hashes[:0]
 
 
+@lru_cache(maxsize=1)
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
     """Where the first permutation sends each bin, and the second's ranks as a row of all coordinates per place."""
     rng = np.random.default_rng(20)
@@ -198,6 +216,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield pa.record_batch(
             {
                 "id": batch.column("id"),
+                "row": batch.column("row"),
                 "n": n,
                 "set_a": sums[:, 0].copy().view(np.int64),
                 "set_b": sums[:, 1].copy().view(np.int64),
@@ -213,7 +232,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         words = split_words(data, offsets)
         sets = list(_shingles(hasher(data, words), words, size))
         ends = np.concatenate([[0], np.cumsum([8 * len(s) for s in sets])])
-        yield pa.record_batch({"node": batch.column("id"), "shingles": binary_array(np.concatenate(sets).view(np.uint8), ends)})
+        yield pa.record_batch({"node": batch.column("row"), "shingles": binary_array(np.concatenate(sets).view(np.uint8), ends)})
 
 
 def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,6 +257,10 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents left when one stays of each connected group, with all their columns."""
-    groups = near_duplicates(docs, shingle_words, percent, id_column, text_column)
-    gone = stored(groups.where("not kept").select(F.col(id_column).alias("_gone")).distinct(), "near-duplicates")
-    return docs.join(gone, F.col(f"`{id_column}`").eqNullSafe(F.col("_gone")), "left_anti")
+
+    def gone() -> DataFrame:
+        groups = _grouped_rows(docs, shingle_words, percent, id_column, text_column)
+        return groups.where("not kept").select(F.col("row").alias("gone")).distinct()
+
+    copies = only_result(gone, "near-duplicates")
+    return docs.join(copies, row_key(id_column, text_column) == copies.gone, "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from participa.llm.minhash_dedup import near_duplicates
+from participa.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 
 
 def shingles(text, size):
@@ -67,3 +67,17 @@ def test_missing_id_repeated_rows_and_empty_table(spark, prose):
     rows = near_duplicates(docs).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in rows) == [(0, 0, True), (4, 0, False), (4, 0, False), (5, 5, True)]
     assert near_duplicates(docs.where("false")).count() == 0
+
+
+def test_only_copies_are_dropped_where_ids_repeat(spark, prose):
+    text, unique = prose(60), prose(60)
+    docs = spark.createDataFrame([(1, text, 0), (2, text + " end", 0), (2, unique, 0)], "doc_id long, text string, gone long")
+    assert {r.text for r in drop_near_duplicates(docs).collect()} == {text, unique}
+
+
+def test_texts_without_an_id_keep_their_own_links(spark, prose):
+    a, b = prose(60), prose(60)
+    docs = spark.createDataFrame([(None, a), (None, b), (5, b + " end"), (7, a + " end"), (8, "alone here")], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {(None, None), (5, None), (7, None), (8, 8)}
+    linked = spark.createDataFrame([(None, b), (3, a), (None, a + " end"), (4, "x " + a)], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(linked).collect()} == {(None, None), (3, None), (4, None)}
