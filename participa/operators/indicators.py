@@ -297,10 +297,17 @@ def female_share_by_state(authorships: DataFrame, states: DataFrame) -> DataFram
     return female_share_by(authorships, ["uf"], states.select("uf", "region")).select("uf", "region", *GENDER_COUNTS, "female_share", "gender_gap")
 
 
+def with_state_region(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Rows of programs that report a state but no region, with the region of that state in `states` (uf, region)."""
+    regions = states.where("region is not null").select("uf", F.col("region").alias("_state_region"))
+    filled = rows.join(regions, "uf", "left").withColumn("region", F.coalesce("region", "_state_region"))
+    return filled.select(*rows.columns)
+
+
 def female_share_by_region(authorships: DataFrame, states: DataFrame) -> DataFrame:
-    """Gender counts and shares per region that has a state in `states`."""
+    """Gender counts and shares per region that has a state in `states`; they sum those of its states."""
     regions = states.select("region").distinct()
-    return female_share_by(authorships, ["region"], regions).select("region", *GENDER_COUNTS, "female_share", "gender_gap")
+    return female_share_by(with_state_region(authorships, states), ["region"], regions).select("region", *GENDER_COUNTS, "female_share", "gender_gap")
 
 
 def female_share_by_year(authorships: DataFrame, years: Sequence[int] = Scope().years) -> DataFrame:
@@ -346,7 +353,8 @@ def female_share_trend(authorships: DataFrame, places: DataFrame, place: str = "
     left out. The slope needs at least two years.
     """
     grid = _year_grid(places.select(place).distinct(), years)
-    yearly = female_share_by(authorships, [place, "year"], grid, gap=False)
+    rows = with_state_region(authorships, places) if place == "region" else authorships
+    yearly = female_share_by(rows, [place, "year"], grid, gap=False)
     agg = yearly.groupBy(place).agg(
         F.count("female_share").cast("bigint").alias("n_years"),
         F.regr_slope(F.col("female_share"), F.col("year").cast("double")).alias("_slope"),
@@ -384,14 +392,15 @@ def unknown_gender_by_state(authorships: DataFrame, states: DataFrame) -> DataFr
     )
 
 
-def funded_article_female_share(funding: DataFrame, articles: DataFrame, authorships: DataFrame) -> DataFrame:
+def funded_article_female_share(funding: DataFrame, articles: DataFrame, authorships: DataFrame, states: DataFrame) -> DataFrame:
     """Gender counts of authorships on funded and unfunded articles, per region.
 
     Authorships are first reduced to one row per article, then joined to the
     articles, so the join runs at article grain.
     """
     per_article = authorships.groupBy("production_id").agg(*gender_counts())
-    arts = articles.select("production_id", "region").join(funding.select("production_id", "is_funded"), "production_id")
+    placed = with_state_region(articles.select("production_id", "uf", "region"), states)
+    arts = placed.select("production_id", "region").join(funding.select("production_id", "is_funded"), "production_id")
     joined = arts.join(per_article, "production_id", "left")
     agg = joined.groupBy("region", "is_funded").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_articles"),

@@ -299,7 +299,7 @@ def unknown_gender_by_state(spark: SparkSession, root: str) -> DataFrame:
 def funded_article_female_share(spark: SparkSession, root: str) -> DataFrame:
     """Female share on funded versus unfunded STEM articles per region."""
     s = Study.open(spark, root)
-    return indicators.funded_article_female_share(s.funding, s.articles, s.authorships)
+    return indicators.funded_article_female_share(s.funding, s.articles, s.authorships, s.articles_per_state)
 
 
 def author_retention_by_gender(spark: SparkSession, root: str) -> DataFrame:
