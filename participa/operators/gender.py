@@ -10,10 +10,14 @@ source of each value is kept beside it.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from collections.abc import Mapping
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,26 +94,57 @@ def split_names(labeled: DataFrame, test_percent: int = 20) -> DataFrame:
     )
 
 
+def _training_rows(train: DataFrame, partitions: int, *columns: str) -> DataFrame:
+    """Names with label 1 for F, in a fixed partitioning and order, so that equal input gives an equal model."""
+    label = F.when(F.col("label") == "F", 1.0).otherwise(0.0)
+    return train.select("first_name", label.alias("label"), *columns).repartition(partitions, "first_name").sortWithinPartitions("first_name")
+
+
+def _name_stages(classifier: Estimator) -> list:
+    """Features from `first_name` and a classifier, so that a saved model scores any table of names."""
+    return [SQLTransformer(statement=FEATURE_SQL), CountVectorizer(inputCol="name_tokens", outputCol="features", binary=True), classifier]
+
+
+def _forest(num_trees: int, max_depth: int, seed: int) -> RandomForestClassifier:
+    return RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, maxDepth=max_depth, seed=seed)
+
+
 def train_gender_model(train: DataFrame, num_trees: int = 50, max_depth: int = 10, seed: int = 42, partitions: int = 8) -> PipelineModel:
-    """Fit the name model on train names (label 1 means F).
+    """Fit the name model on train names (label 1 means F)."""
+    return Pipeline(stages=_name_stages(_forest(num_trees, max_depth, seed))).fit(_training_rows(train, partitions))
 
-    The pipeline builds its own features from `first_name`, so a saved model
-    scores any table of names. Rows are put in a fixed partitioning and order
-    first, so the same seed and input give the same forest.
+
+def candidate_classifiers(seed: int = 42) -> dict[str, Estimator]:
+    """The classifiers to choose from, by kind and settings."""
+    return {
+        "random forest, 20 trees of depth 6": _forest(20, 6, seed),
+        "random forest, 50 trees of depth 10": _forest(50, 10, seed),
+        "logistic regression, L2 penalty 0.01": LogisticRegression(regParam=0.01),
+        "logistic regression, L2 penalty 0.1": LogisticRegression(regParam=0.1),
+    }
+
+
+def compare_gender_models(
+    names: DataFrame, candidates: Mapping[str, Estimator] | None = None, folds: int = 5, partitions: int = 8
+) -> tuple[DataFrame, PipelineModel]:
+    """Cross-validate classifiers on the train names of a split and choose the one with the greatest mean AUC.
+
+    A name's fold depends on the name alone. Returns a row per candidate, with the AUC on the test names after
+    learning from all train names, and the chosen model. Test names play no part in the choice.
     """
-    data = (
-        train.select("first_name", F.when(F.col("label") == "F", 1.0).otherwise(0.0).alias("label"))
-        .repartition(partitions, "first_name")
-        .sortWithinPartitions("first_name")
-    )
-    pipeline = Pipeline(
-        stages=[
-            SQLTransformer(statement=FEATURE_SQL),
-            CountVectorizer(inputCol="name_tokens", outputCol="features", binary=True),
-            RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, maxDepth=max_depth, seed=seed),
-        ]
-    )
-    return pipeline.fit(data)
+    candidates = dict(sorted((candidates or candidate_classifiers()).items()))
+    fold = F.pmod(F.xxhash64("first_name"), F.lit(folds)).cast("int")
+    train = _training_rows(names.where("split = 'train'").withColumn("fold", fold), partitions, "fold").cache()
+    test = _training_rows(names.where("split = 'test'"), partitions)
+    pipeline, auc = Pipeline(stages=[]), BinaryClassificationEvaluator(numBins=0)
+    settings = [{pipeline.stages: _name_stages(c)} for c in candidates.values()]
+    search = CrossValidator(estimator=pipeline, estimatorParamMaps=settings, evaluator=auc, numFolds=folds, foldCol="fold", parallelism=4)
+    means = search.fit(train).avgMetrics
+    models = [pipeline.fit(train, s) for s in settings]
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    rows = [(name, float(means[i]), float(auc.evaluate(models[i].transform(test))), i == best) for i, name in enumerate(candidates)]
+    train.unpersist()
+    return names.sparkSession.createDataFrame(rows, "model string, mean_auc double, test_auc double, chosen boolean"), models[best]
 
 
 def score_names(model: PipelineModel, names: DataFrame) -> DataFrame:

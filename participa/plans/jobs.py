@@ -125,6 +125,13 @@ def train_gender_model(spark: SparkSession, root: str, model_path: str | None =
     return gender.model_quality(_scoring_study(spark, root, path).scored_test_names)
 
 
+def compare_gender_models(spark: SparkSession, root: str, model_path: str | None = None, folds: int = 5) -> DataFrame:
+    """Compare classifiers of given names by cross-validation and save the best one (in a fresh folder by default)."""
+    report, model = gender.compare_gender_models(Study.open(spark, root).name_split, folds=folds)
+    model.write().overwrite().save(model_path or scratch_path(spark, "name-model"))
+    return report
+
+
 def predict_gender(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Scores of every distinct unlabeled author first name, by the saved model if one is given."""
     return _scoring_study(spark, root, model_path).predictions

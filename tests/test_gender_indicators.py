@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 
 from participa import schemas
 from participa.operators import gender, indicators
@@ -116,3 +118,16 @@ def test_limits_of_predictions_and_their_evaluation(spark, monkeypatch):
     assert {r.first_name: r.predicted for r in gender.predict_gender(scored, None).collect()} == {"A": "F", "B": "U", "C": "M", "D": "U", "E": "U"}
     # Women: A and E are found, C is not; B is taken for one.
     assert rows(gender.evaluate_predictions(scored)) == {("F", 2, 1, 1, 0.666667, 0.666667, 0.666667), ("M", 1, 1, 1, 0.5, 0.5, 0.5)}
+
+
+def test_best_of_several_models_is_chosen_and_saved(spark, tmp_path):
+    """Made-up names whose last letter tells the gender, and a candidate that is too shallow to learn it."""
+    stems = [a + b + c for a in "BDFGL" for b in "AEIOU" for c in "LMNRST"]
+    made = [(f"{s}{end}", g, "test" if i % 5 == 0 else "train") for i, s in enumerate(stems) for end, g in (("A", "F"), ("O", "M"))]
+    names = spark.createDataFrame(made, "first_name string, label string, split string")
+    candidates = {"blind": LogisticRegression(maxIter=0), "able": LogisticRegression(regParam=0.1), "twin": LogisticRegression(regParam=0.1)}
+    report, model = gender.compare_gender_models(names, candidates, folds=3)
+    assert rows(report) == {("able", 1.0, 1.0, True), ("blind", 0.5, 0.5, False), ("twin", 1.0, 1.0, False)}
+    model.save(f"{tmp_path}/model")
+    scores = {r.first_name: r.p_female for r in gender.score_names(PipelineModel.load(f"{tmp_path}/model"), names).collect()}
+    assert all((p > 0.5) == name.endswith("A") for name, p in scores.items())
