@@ -108,11 +108,12 @@ def stream_authorships(
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
-def finish_authorships(spark: SparkSession, store_path: str, productions: DataFrame, quarantine_path: str) -> DataFrame:
-    """The authorships of a complete stream; rows without identity or production go to quarantine."""
+def finish_authorships(spark: SparkSession, store_path: str, productions: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Write the authorships of a complete stream by year, each once; rows without identity or production go to quarantine."""
     result = cleaning.ingest_authors(repository.read_or_empty(spark, store_path, schemas.AUTHORS), productions)
     repository.write_quarantine(result.quarantine, quarantine_path)
-    return result.kept
+    repository.write_table(result.kept, table_path)
+    return repository.read_table(spark, table_path, result.kept.columns)
 
 
 # --- indicator streams -----------------------------------------------------

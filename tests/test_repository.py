@@ -102,7 +102,7 @@ def test_author_stream_holds_rows_until_the_end(spark, tmp_path):
         spark.createDataFrame([row], schemas.AUTHORS).write.mode("append").parquet(f"{tmp_path}/in")
         ingest.stream_authorships(spark, f"{tmp_path}/in", f"{tmp_path}/table", f"{tmp_path}/progress")
     kept = cleaning.ingest_productions(productions(spark, OLD)).kept
-    got = ingest.finish_authorships(spark, f"{tmp_path}/table", kept, f"{tmp_path}/bad")
+    got = ingest.finish_authorships(spark, f"{tmp_path}/table", kept, f"{tmp_path}/final", f"{tmp_path}/bad")
     assert spark_rows(got) == spark_rows(cleaning.ingest_authors(spark.createDataFrame(made, schemas.AUTHORS), kept).kept)
     assert {(r.production_id, r.reason) for r in spark.read.parquet(f"{tmp_path}/bad").collect()} == {(8, "orphan"), (2, "no_identity")}
 
