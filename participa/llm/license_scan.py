@@ -31,8 +31,8 @@ NOTICES = {
     "apache-notice": "you may not use this file except in compliance with the license you may obtain a copy of the license at",
     "cc-notice": "this work is licensed under a creative commons attribution",
 }
-# All notices together travel to every task, so their size has a limit.
-MOST_WORDS = 100_000
+# Up to this size all license texts together travel to every task; larger collections are joined by their runs.
+BROADCAST_WORDS = 100_000
 
 
 def license_notices(
@@ -62,8 +62,6 @@ def _diagonals(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]
     that the texts are split into words only once.
     """
     known = {**{k: (True, v.split()) for k, v in phrases.items()}, **{k: (False, v.split()) for k, v in notices.items()}}
-    if sum(len(words) for _, words in known.values()) > MOST_WORDS:
-        raise ValueError(f"the license texts may have {MOST_WORDS} words together")
     if any(len(words) < RUN for _, words in known.values()):
         raise ValueError(f"a license text needs {RUN} words")
     runs = [
@@ -72,6 +70,9 @@ def _diagonals(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]
     # Each document ends with an empty run, which finds this row.
     runs.append((None, None, None, 0, ""))
     templates = docs.sparkSession.createDataFrame(runs, "label string, exact boolean, runs int, place int, run string")
+    templates = templates.withColumn("hash", F.xxhash64("run"))
+    if len(runs) <= BROADCAST_WORDS:
+        templates = F.broadcast(templates)
     words = docs.select(id_of(id_column).alias("id"), _words(text_of(text_column)).alias("words"))
     last = F.size("words") - RUN
     in_order = F.transform(F.sequence(F.lit(0), F.greatest(last + 1, F.lit(0))), lambda i: F.when(i > last, "").otherwise(_run(F.col("words"), i)))
@@ -80,7 +81,7 @@ def _diagonals(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]
         words.select("id", F.size("words").cast("bigint").alias("n_words"), F.posexplode_outer(in_order).alias("at", "run"))
         # The hash finds the place; comparing the words confirms it.
         .withColumn("hash", F.xxhash64("run"))
-        .join(F.broadcast(templates.withColumn("hash", F.xxhash64("run"))), ["hash", "run"])
+        .join(templates, ["hash", "run"])
     )
     diagonals = found.groupBy("id", "n_words", "label", "exact", "runs", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.min("at").alias("from"), F.max("at").alias("to"), F.collect_set("place").alias("places"), F.count(F.lit(1)).alias("votes")
@@ -93,8 +94,9 @@ def _places(diagonals: DataFrame, least_share: float = 0.6, shift: int = 5) -> D
     text = ["id", "n_words", "label", "exact"]
     span = [F.col("from").alias("first_word"), (F.col("to") + RUN - 1).alias("last_word")]
     whole = diagonals.where("exact and size(places) = runs").select(*text, *span, F.lit(1.0).alias("share"))
-    order = Window.partitionBy("id", "n_words", "label").orderBy("from", "diagonal")
-    apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > shift) | F.lag("diagonal").over(order).isNull()
+    # A diagonal lies within the length of the notice, so close diagonals are also close in the text.
+    order = Window.partitionBy("id", "n_words", "label").orderBy("diagonal")
+    apart = (F.col("diagonal") - F.lag("diagonal").over(order) > shift) | F.lag("diagonal").over(order).isNull()
     merged = (
         diagonals.where("not exact")
         .withColumn("apart", apart.cast("int"))

@@ -45,3 +45,19 @@ def test_changed_notice_is_one_place(spark):
     places = [r for r in license_notices(docs).collect() if r.doc_id == 8]
     assert [(r.label, r.first_word, r.last_word) for r in places] == [("mit-notice", 0, len(MIT.split()))]
     assert license_report(docs.where("false")).count() == 0
+
+
+def test_notice_with_words_of_its_own_inserted(spark):
+    """Made-up texts: the inserted words vote for a place of their own between those of the rest."""
+    words = MIT.split()
+    twice = " ".join([*words[:12], *words[3:8], *words[12:], "and then some words", *words])
+    docs = spark.createDataFrame([(1, " ".join([*words[:9], *words[14:18], *words[9:]])), (2, twice)], "doc_id long, text string")
+    places = {(r.doc_id, r.first_word, r.last_word) for r in license_notices(docs).collect()}
+    assert places == {(1, 0, len(words) + 3), (2, 0, len(words) + 4), (2, len(words) + 9, 2 * len(words) + 8)}
+
+
+def test_large_collections_are_joined_instead(spark, monkeypatch):
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string")
+    small = sorted(map(str, license_report(docs).collect()))
+    monkeypatch.setattr("participa.llm.license_scan.BROADCAST_WORDS", 0)
+    assert sorted(map(str, license_report(docs).collect())) == small
