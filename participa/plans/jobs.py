@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from participa.operators import cleaning, consolidate, entities, factors, gender, indicators, participation
+from participa.operators import cleaning, consolidate, entities, factors, gender, indicators, participation, revisions
 from participa.plans.study import Study
 from participa.session import only_result, scratch_path
 from participa.sources.extracts import read_authors, read_funders, read_productions, read_programs
@@ -332,6 +332,14 @@ def female_share_uncertainty(spark: SparkSession, root: str) -> DataFrame:
     return participation.female_share_uncertainty(s.authorships, s.articles_per_state, s.labeled_names, s.predictions)
 
 
+def compare_published_figures(spark: SparkSession, root: str, published: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Articles, authorships and female share of each state as published at a time, beside those of now."""
+    s = Study.open(spark, root)
+    then = s.as_of(published)
+    shares = indicators.female_share_by_state(then.authorships, s.articles_per_state)
+    return revisions.changed_figures(s.articles_per_state, then.articles, s.articles, then.tables.productions, shares, s.shares_per_state)
+
+
 def lead_authorship_by_gender(spark: SparkSession, root: str) -> DataFrame:
     """Women among first and last authors per knowledge area, beside the number their share of the teams suggests."""
     return participation.lead_authorship(Study.open(spark, root).authorships)

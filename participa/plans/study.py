@@ -10,7 +10,7 @@ and one table of name genders.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -53,6 +53,14 @@ class Study:
         """Study over the tables stored in folder `root`."""
         return cls(spark, SourceTables.from_folder(spark, root), scope or Scope(), model_params or ModelParams(), source_id=root.rstrip("/"))
 
+    def as_of(self, time: str) -> "Study":
+        """The same study over only those production and author rows that were extracted before `time` (UTC)."""
+        early = F.col("extracted_at") < F.lit(time).cast("timestamp")
+        tables = replace(self.tables, productions=self.tables.productions.where(early), authors=self.tables.authors.where(early))
+        earlier = Study(self.spark, tables, self.scope, self.model_params)
+        earlier.name_genders = self.name_genders
+        return earlier
+
     # --- cleaned tables ----------------------------------------------------
 
     @cached_property

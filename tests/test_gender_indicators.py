@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
 from participa import schemas
-from participa.operators import gender, indicators
+from participa.operators import gender, indicators, revisions
 from participa.plans.study import Study
 from participa.sources.tables import SourceTables
 
@@ -120,6 +120,34 @@ def test_limits_of_predictions_and_their_evaluation(spark, monkeypatch):
     assert rows(gender.evaluate_predictions(scored)) == {("F", 2, 1, 1, 0.666667, 0.666667, 0.666667), ("M", 1, 1, 1, 0.5, 0.5, 0.5)}
 
 
+def test_changes_since_publication(spark):
+    """Made-up revisions: article 2 moves to another state, 3 becomes a book, 4 becomes an article and 5 is late."""
+    month = lambda m: dt.datetime(2024, m, 1)
+    article, book = "ARTIGO EM PERIODICO", "LIVRO"
+    versions = [(1, "P1", article, 1), (2, "P1", article, 1), (2, "P2", article, 6), (3, "P1", article, 1), (3, "P1", book, 6), (4, "P2", book, 1), (4, "P2", article, 6), (5, "P1", article, 7)]
+    made = {
+        "programs": [{"program_id": p, "year": 2022, "uf": uf, "region": "SUL", "broad_area": "ENGENHARIAS"} for p, uf in (("P1", "PR"), ("P2", "SC"), ("P3", "RS"))],
+        "productions": [{"production_id": i, "year": 2022, "program_id": p, "subtype": k, "extracted_at": month(m)} for i, p, k, m in versions],
+        "authors": [{"production_id": i, "author_order": 1, "author_name": n, "extracted_at": month(m)} for i, n, m in [(1, "Ana", 1), (1, "Rui", 6), (2, "Ana", 1), (5, "Rui", 7)]],
+        "funders": [],
+        "name_labels": [],
+    }
+    now = Study(spark, SourceTables(**{name: spark.createDataFrame(rows, schemas.TABLES[name]) for name, rows in made.items()}))
+    now.name_genders = spark.createDataFrame(GENDERS, "first_name string, gender string, gender_source string")
+
+    def compare(time: str) -> set[tuple]:
+        then = now.as_of(time)
+        shares = indicators.female_share_by_state(then.authorships, now.articles_per_state)
+        return rows(revisions.changed_figures(now.articles_per_state, then.articles, now.articles, then.tables.productions, shares, now.shares_per_state))
+
+    assert compare("2024-03-01") == {
+        ("PR", "SUL", 3, 2, 1, 0, 2, 2, 3, 1.0, 0.333333), ("SC", "SUL", 0, 2, 0, 2, 0, 0, 1, None, 1.0), ("RS", "SUL", 0, 0, 0, 0, 0, 0, 0, None, None)
+    }
+    assert compare("2030-01-01") == {
+        ("PR", "SUL", 2, 2, 0, 0, 0, 3, 3, 0.333333, 0.333333), ("SC", "SUL", 2, 2, 0, 0, 0, 1, 1, 1.0, 1.0), ("RS", "SUL", 0, 0, 0, 0, 0, 0, 0, None, None)
+    }
+
+
 def test_best_of_several_models_is_chosen_and_saved(spark, tmp_path):
     """Made-up names whose last letter tells the gender, and a candidate that is too shallow to learn it."""
     stems = [a + b + c for a in "BDFGL" for b in "AEIOU" for c in "LMNRST"]
