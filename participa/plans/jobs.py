@@ -561,6 +561,13 @@ def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None) ->
     return repository.refresh_dashboard(spark, target, labels, f"{target}/indicators")
 
 
+def run_study(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the whole study from the extracts in `root` to stored indicators at `out`, and account for every extract row."""
+    from participa.plans import complete
+
+    return complete.run_study(Study.open(spark, root), _repository_root(spark, out))
+
+
 # --- record matching -------------------------------------------------------
 
 
