@@ -1,12 +1,13 @@
 """Benchmark items that stand in training documents, reworded ones included.
 
-Stretches of a document that hold an item's answer or share enough of its rarer words are candidates;
-no other stretch can be a leak. A candidate is one if it has most of the item's words in order, or a good
-part of them and the answer. Short items must stand word for word.
-
-How close a leak is to its item in meaning is measured in a latent space: the leading singular directions of the
-corpus's passages under TF-IDF weights, found by a randomized decomposition in one distributed
-pass (the Nyström form of Halko, Martinsson and Tropp, "Finding Structure with Randomness").
+Stretches of a document that are close to an item in a latent space are candidates. A candidate is a leak
+if it has most of the item's words in order, or a good part of them and the answer. Few leaks are
+too far from their item to be candidates; an exact filter on answers and rarer words adds those.
+Short items must stand word for word.
+
+The latent space is made of the leading singular directions of the corpus's passages under TF-IDF
+weights, found by a randomized decomposition in one distributed pass (the Nyström form of
+Halko, Martinsson and Tropp, "Finding Structure with Randomness").
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ from participa.llm.words import WordHasher, Words, gather_ranges, ngrams, row_bl
 
 # Hashed vocabulary, latent directions, and words per passage of the decomposition.
 TERMS, DIRECTIONS, PASSAGE = 1 << 11, 96, 64
+# Passages of twice so many words are compared with the items in the latent space.
+HALF = 16
 # Windows begin at every fourth word at most.
 STEP = 4
 # Items compared in one pass over the corpus.
 ITEM_BLOCK = 20_000
 # A place is compared with an item from so many of its rarer words on.
 SHARED = 3
-# An item with fewer words must stand word for word: reworded, it would be like too many phrases.
-LEAST_WORDS = 8
 
 _ALNUM = np.zeros(256, bool)
 _ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -80,9 +81,11 @@ class ShortItems:
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    cosine: float = -1.0,
+    cosine: float = 0.4,
     certain: float = 0.75,
     likely: float = 0.5,
+    exhaustive: bool = True,
+    least_words: int = 8,
     answer_column: str | None = None,
     answer_words: int = 5,
     id_column: str = "doc_id",
@@ -95,11 +98,15 @@ def find_leaks(
     the place has in the same order), has_answer, first_word and last_word (not included) of
     the place; the best place counts. A pair is a leak from an overlap of `certain` on, or from
     `likely` on if the answer stands there word for word. Without an `answer_column`
-    the item's last `answer_words` words stand for the answer. Leaks under
-    `cosine` are left out; by default there are none.
+    the item's last `answer_words` words stand for the answer.
+
+    Places with a `cosine` to an item from the given one on are compared with it word by word. If
+    `exhaustive`, so are those that hold its answer or enough of its rarer words, and no leak is missed;
+    else some leaks with few of their item's words are.
 
-    An item under LEAST_WORDS words is a leak where it stands word for word, if its answer, where one
-    is given, stands in the same document. This holds for an item of one common word too.
+    An item under `least_words` words is a leak where it stands word for word, if its answer, where one
+    is given, stands in the same document; reworded, it would be like too many phrases. This holds
+    for an item of one common word too.
 
     Words are runs of letters and digits, in lower case. Missing or empty texts match nothing. A missing id stays missing; rows that
     repeat a document or an item give one pair.
@@ -113,9 +120,9 @@ def find_leaks(
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         rows = [(r.item, r.text, r.answer) for r in rows]
-        grouped, short = _group_items(rows, space, answer_words, max(certain, likely)), _short_items(rows)
+        grouped, short = _group_items(rows, space, answer_words, max(certain, likely), least_words), _short_items(rows, least_words)
         places = texts.mapInArrow(
-            lambda it, g=grouped, s=short: _search(it, g, s, space, cosine, certain, likely),
+            lambda it, g=grouped, s=short: _search(it, g, s, space, cosine, certain, likely, exhaustive),
             "id long, item long, overlap double, cosine double, has_answer boolean, first_word long, last_word long",
         )
         found = places if found is None else found.unionAll(places)
@@ -199,8 +206,7 @@ def _project(batches: Iterator[pa.RecordBatch], weight: np.ndarray, probe: np.nd
         _, terms, words = _terms(batch, hasher)
         for passages in _passages(terms, words):
             rows = passages.astype(np.float32) * weight
-            rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
-            image += rows.T @ (rows @ probe)
+            image += rows.T @ (rows @ probe / np.maximum(np.einsum("ij,ij->i", rows, rows), 1e-12)[:, None])
     yield pa.record_batch({"slice": np.arange(_SLICES, dtype=np.int32), "sums": pa.array([image[_rows_of(i)].tobytes() for i in range(_SLICES)], pa.binary())})
 
 
@@ -220,21 +226,21 @@ def _hashed(texts: list[str]) -> list[np.ndarray]:
     return [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
 
 
-def _short_items(rows: list[tuple[int, str, str | None]]) -> list[ShortItems]:
+def _short_items(rows: list[tuple[int, str, str | None]], least_words: int) -> list[ShortItems]:
     words, answers = _hashed([t for _, t, _ in rows]), _hashed([a or "" for _, _, a in rows])
     out = []
-    for length in range(1, LEAST_WORDS):
+    for length in range(1, least_words):
         grams = sorted((int(ngrams(w, length)[0]), i) for i, w in enumerate(words) if len(w) == length)
         if grams:
             out.append(ShortItems(length, [rows[i][0] for _, i in grams], np.array([g for g, _ in grams], np.uint64), [answers[i] for _, i in grams]))
     return out
 
 
-def _group_items(rows: list[tuple[int, str, str | None]], space: LatentSpace, answer_words: int, certain: float) -> list[Items]:
+def _group_items(rows: list[tuple[int, str, str | None]], space: LatentSpace, answer_words: int, certain: float, least_words: int) -> list[Items]:
     words, answers = _hashed([t for _, t, _ in rows]), _hashed([a or "" for _, _, a in rows])
     groups: dict[int, list[int]] = {}
     for i, own in enumerate(words):
-        if len(own) >= LEAST_WORDS:
+        if len(own) >= max(least_words, 1):
             # Lengths in steps of a quarter share their windows.
             groups.setdefault(int(round(1.25 ** round(np.log(len(own)) / np.log(1.25)))), []).append(i)
     out = []
@@ -269,22 +275,37 @@ def _rarer(words: np.ndarray, space: LatentSpace, certain: float) -> tuple[np.nd
 
 
 def _search(
-    batches: Iterator[pa.RecordBatch], groups: list[Items], short: list[ShortItems], space: LatentSpace, cosine: float, certain: float, likely: float
+    batches: Iterator[pa.RecordBatch],
+    groups: list[Items],
+    short: list[ShortItems],
+    space: LatentSpace,
+    cosine: float,
+    certain: float,
+    likely: float,
+    exhaustive: bool,
 ) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     masks = [[_masks(w) for w in g.words] for g in groups]
+    directions = np.concatenate([g.directions for g in groups]) if groups else np.zeros((0, DIRECTIONS), np.float32)
+    starts = np.cumsum([0, *(len(g.ids) for g in groups)])
     known = np.zeros(1 << 20, bool)
     for group in groups:
         known[np.concatenate([group.rare, group.key]) % np.uint64(len(known))] = True
     for batch in row_blocks(batches, "text", 1 << 19):
         hashes, terms, words = _terms(batch, hasher)
         rare = np.flatnonzero(known[hashes % np.uint64(len(known))])
+        close, passage = _close(directions, terms, words, space.terms, cosine)
         ids = batch.column("id").to_pylist()
         found = [(ids[row], item, 1.0, 1.0, True, first, first + s.length) for s in short for row, item, first in _word_for_word(s, hashes, words)]
-        for group, own in zip(groups, masks):
+        for group, own, start in zip(groups, masks, starts):
             # Windows of the items' length, at every quarter of it, and a quarter more on both sides.
             size, margin = max(1, round(group.length / STEP)) * STEP, group.length // 4
-            for i, begin in _candidates(group, hashes, rare, words, size, margin):
+            mine = (close >= start) & (close < start + len(group.ids))
+            places = _around(group, own, close[mine] - start, passage[mine], hashes, words, size, likely)
+            if exhaustive:
+                places = np.concatenate([places, _possible(group, hashes, rare, words, size, margin)])
+            items, begins = np.divmod(np.unique(places), max(len(hashes), 1))
+            for i, begin in zip(items.tolist(), begins.tolist()):
                 row = words.row[begin]
                 at, end = words.first[row], words.first[row + 1]
                 lo, hi = max(begin - margin, at), min(begin + size + margin, end)
@@ -296,8 +317,7 @@ def _search(
                     if overlap >= certain or has:
                         direction = space.terms[terms[begin : min(begin + size, end)]].sum(axis=0)
                         near = float(direction @ group.directions[i] / max(np.linalg.norm(direction), 1e-9))
-                        if near >= cosine:
-                            found.append((ids[row], group.ids[i], overlap, near, has, int(lo - at), int(hi - at)))
+                        found.append((ids[row], group.ids[i], overlap, near, has, int(lo - at), int(hi - at)))
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.int64(), pa.int64()]
         names = ["id", "item", "overlap", "cosine", "has_answer", "first_word", "last_word"]
         yield pa.record_batch([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], names)
@@ -332,20 +352,63 @@ def _matches(known: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> tuple[np.
     return gather_ranges(lo, hi - lo)[0], np.repeat(at, hi - lo)
 
 
-def _candidates(group: Items, hashes: np.ndarray, rare: np.ndarray, words: Words, size: int, margin: int) -> Iterator[tuple[int, int]]:
-    """Items and the first word of each window that can hold them."""
-    pairs = zip(_sharing(group, hashes, rare, words, size + 2 * margin), _answered(group, hashes, rare, words))
-    item, first, last = (np.concatenate(p) for p in pairs)
-    row = words.row[first]
+def _close(directions: np.ndarray, terms: np.ndarray, words: Words, space: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Items and the first word of each passage that has at least this cosine to them.
+
+    Passages of two steps of HALF words begin at every step of a text.
+    """
+    count = -(-np.diff(words.first) // HALF) + 1
+    first_step = np.concatenate([[0], np.cumsum(count)])
+    # Texts are padded to whole steps, and by one more, with a term without weight.
+    padded = np.full(first_step[-1] * HALF, len(space))
+    padded[first_step[words.row] * HALF + np.arange(len(terms)) - words.first[words.row]] = terms
+    space = np.vstack([space, np.zeros_like(space[:1])])
+    step, item = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for lo in range(0, int(first_step[-1]), 512):
+        steps = np.take(space, padded[lo * HALF : (lo + 513) * HALF], axis=0).reshape(-1, HALF, space.shape[1]).sum(axis=1)
+        passages = steps[:-1] + steps[1:]
+        least = np.maximum(cosine * np.linalg.norm(passages, axis=1), 1e-9)
+        at, near = np.nonzero(passages @ directions.T >= least[:, None])
+        step.append(at + lo)
+        item.append(near)
+    at = np.concatenate(step)
+    row = np.searchsorted(first_step, at, "right") - 1
+    return np.concatenate(item), words.first[row] + (at - first_step[row]) * HALF
+
+
+def _around(
+    group: Items, masks: list[dict[int, int]], item: np.ndarray, passage: np.ndarray, hashes: np.ndarray, words: Words, size: int, likely: float
+) -> np.ndarray:
+    """Windows that meet a passage, where it and what surrounds it have the part `likely` of the item's words in any order."""
+    row = words.row[passage]
+    lo, hi = np.maximum(passage - size - group.length // 4, words.first[row]), passage + 2 * HALF + size + group.length // 4
+    hi = np.minimum(hi, words.first[row + 1])
+    missing = [len(m) - len(m.keys() & hashes[a:b].tolist()) for m, a, b in zip([masks[i] for i in item.tolist()], lo.tolist(), hi.tolist())]
+    length = np.array([len(w) for w in group.words])[item]
+    enough = length - np.array(missing, np.int64) >= likely * length
+    item, passage = item[enough], passage[enough]
+    return _windows(item, passage, passage - size, passage + 2 * HALF, words, size)
+
+
+def _windows(item: np.ndarray, word: np.ndarray, after: np.ndarray, last: np.ndarray, words: Words, size: int) -> np.ndarray:
+    """Windows of the text of `word` that begin behind word `after` and up to `last`.
+
+    Each is given as its item times the number of words, plus its first word.
+    """
+    row = words.row[word]
     at, end = words.first[row], words.first[row + 1]
-    # All windows that hold the words from `first` to `last`, margins included.
     stride = max(1, size // STEP // 4) * STEP
-    low = np.maximum((last - size - margin - at) // stride + 1, 0)
-    count = np.maximum(np.minimum(first + margin, end - 1) - at - low * stride, -1) // stride + 1
+    low = np.maximum((after - at) // stride + 1, 0)
+    count = np.maximum(np.minimum(last, end - 1) - at - low * stride, -1) // stride + 1
     index, _ = gather_ranges(low, count)
-    begin = np.repeat(at, count) + index * stride
-    item, begin = np.divmod(np.unique(np.repeat(item, count) * len(hashes) + begin), max(len(hashes), 1))
-    return zip(item.tolist(), begin.tolist())
+    return np.repeat(item, count) * len(words.row) + np.repeat(at, count) + index * stride
+
+
+def _possible(group: Items, hashes: np.ndarray, rare: np.ndarray, words: Words, size: int, margin: int) -> np.ndarray:
+    """Windows that can hold an item by its answer and rarer words, numbered as by `_windows`."""
+    pairs = zip(_sharing(group, hashes, rare, words, size + 2 * margin), _answered(group, hashes, rare, words))
+    item, first, last = (np.concatenate(p) for p in pairs)
+    return _windows(item, first, last - size - margin, first + margin, words, size)
 
 
 def _sharing(group: Items, hashes: np.ndarray, rare: np.ndarray, words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

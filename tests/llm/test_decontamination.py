@@ -63,6 +63,45 @@ def test_reworded_items_are_found_at_any_rate_and_position(spark, prose):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
 
 
+def common_words(a: list[str], b: list[str]) -> int:
+    """Length of the longest common subsequence, by the textbook recursion."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last, row = row, [0]
+        for k, y in enumerate(b):
+            row.append(last[k] + 1 if x == y else max(last[k + 1], row[k]))
+    return row[-1]
+
+
+def test_latent_search_finds_reworded_items(spark, prose):
+    items = {i: prose(n, 3000).split() for i, n in enumerate((15, 24, 40, 59))}
+    docs = [prose(150, 3000) for _ in range(150)]
+    for words in items.values():
+        for kept in (0.45, 0.6, 0.7, 0.8, 0.95):
+            for before in range(0, 40, 5):
+                n = int((1 - kept) * len(words))
+                changed = {k * (len(words) - 5) // n for k in range(n)} if n else set()
+                text = " ".join(prose(1, 3000) if k in changed else w for k, w in enumerate(words))
+                docs.append(f"{prose(before, 3000)} {text} {prose(30, 3000)}")
+    # By brute force: every place of every text is compared with every item.
+    leaks = set()
+    for d, text in enumerate(docs):
+        place = text.split()
+        for i, words in items.items():
+            if len(set(words) & set(place)) >= 0.4 * len(set(words)):
+                width = len(words) + len(words) // 2
+                overlap = max(common_words(words, place[k : k + width]) for k in range(max(1, len(place) - width + 1))) / len(words)
+                if overlap >= 0.75 or overlap >= 0.5 and " ".join(words[-5:]) in text:
+                    leaks.add((d, i))
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    assert len(leaks) >= 120
+    assert {(r.doc_id, r.item_id) for r in find_leaks(table, benchmark).collect()} == leaks
+    close = {(r.doc_id, r.item_id) for r in find_leaks(table, benchmark, exhaustive=False).collect()}
+    assert close <= leaks
+    assert len(close) >= 0.9 * len(leaks)
+
+
 def test_short_items_stand_word_for_word(spark):
     texts = ["So: what is an OX? A bull.", "what is an ox", "what is the ox? a bull", "what is", "an ox", "Name the river!", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
