@@ -373,7 +373,9 @@ def _close(directions: np.ndarray, terms: np.ndarray, words: Words, space: np.nd
         item.append(near)
     at = np.concatenate(step)
     row = np.searchsorted(first_step, at, "right") - 1
-    return np.concatenate(item), words.first[row] + (at - first_step[row]) * HALF
+    # A passage from the padding on would hold words of the next text.
+    inside = at + 1 < first_step[row + 1]
+    return np.concatenate(item)[inside], (words.first[row] + (at - first_step[row]) * HALF)[inside]
 
 
 def _around(

@@ -110,6 +110,13 @@ def test_short_items_stand_word_for_word(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.last_word) for r in found} == {(0, 1, 1, 5), (5, 2, 0, 3), (0, 3, 4, 5), (2, 3, 3, 4)}
 
 
+def test_an_item_in_a_short_last_text(spark, prose):
+    item = prose(12)
+    docs = spark.createDataFrame([(1, prose(17)), (2, item)], "doc_id long, text string").coalesce(1)
+    found = find_leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string"), exhaustive=False).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(2, 5)]
+
+
 def test_only_the_leaking_row_of_an_id_goes(spark, prose):
     item, clean = prose(30), prose(50)
     docs = spark.createDataFrame([(None, f"{item} end"), (None, clean), (1, f"{item} end"), (1, clean)], "doc_id long, text string")
