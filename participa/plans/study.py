@@ -103,6 +103,12 @@ class Study:
 
     # --- names and gender --------------------------------------------------
 
+    def stored_version(self, *tables: str) -> int:
+        """A number that changes whenever files of these tables in the source folder do; no content is read."""
+        paths = [f"{self.source_id}/{table}.parquet" for table in tables]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
     @cached_property
     def labeled_names(self) -> DataFrame:
         return gender.label_names(self.tables.name_labels, self.model_params.purity)
@@ -120,7 +126,7 @@ class Study:
         if self.model is not None:
             return self.model
         p = self.model_params
-        key = (self.source_id, p) if self.source_id else None
+        key = (self.source_id, self.stored_version("name_labels"), p) if self.source_id else None
         if key is not None and key in _MODELS:
             self.model = _MODELS[key]
             return self.model
@@ -142,14 +148,16 @@ class Study:
 
     @cached_property
     def name_genders(self) -> DataFrame:
-        """Gender per distinct first name, checkpointed once per source folder and session.
+        """Gender per distinct first name, checkpointed once per session and state of the source folder.
 
         The table has one row per distinct first name, so it stays small as
         the author rows grow. Checkpointing it cuts the lineage of name
         extraction and forest scoring, which every gender indicator would
         otherwise repeat, and a lost executor reloads it instead of rescoring.
         """
-        key = (self.spark.sparkContext.applicationId, self.source_id, self.model_params) if self.source_id else None
+        key = None
+        if self.source_id:
+            key = (self.spark.sparkContext.applicationId, self.source_id, self.stored_version("authors", "name_labels"), self.model_params)
         if key is not None and key in _NAME_GENDERS:
             return _NAME_GENDERS[key]
         checkpoint_root(self.spark)

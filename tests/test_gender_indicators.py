@@ -159,3 +159,17 @@ def test_best_of_several_models_is_chosen_and_saved(spark, tmp_path):
     model.save(f"{tmp_path}/model")
     scores = {r.first_name: r.p_female for r in gender.score_names(PipelineModel.load(f"{tmp_path}/model"), names).collect()}
     assert all((p > 0.5) == name.endswith("A") for name, p in scores.items())
+
+
+def test_genders_follow_changed_tables(spark, study, monkeypatch, tmp_path):
+    monkeypatch.setattr(gender, "train_gender_model", lambda *_: None)
+    monkeypatch.setattr(gender, "score_names", lambda model, names: names.selectExpr("*", "0.9D AS p_female"))
+    for name in schemas.TABLES:
+        getattr(study.tables, name).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def names() -> set[str]:
+        return {r.first_name for r in Study.open(spark, str(tmp_path)).name_genders.collect()}
+
+    before = names()
+    study.tables.authors.limit(1).selectExpr("* EXCEPT (author_name)", "'Eva Luz' AS author_name").write.mode("append").parquet(f"{tmp_path}/authors.parquet")
+    assert names() == before | {"EVA"} != before
