@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from participa import schemas
 from participa.operators import gender, indicators, revisions
@@ -120,6 +121,20 @@ def test_limits_of_predictions_and_their_evaluation(spark, monkeypatch):
     assert rows(gender.evaluate_predictions(scored)) == {("F", 2, 1, 1, 0.666667, 0.666667, 0.666667), ("M", 1, 1, 1, 0.5, 0.5, 0.5)}
 
 
+def test_each_name_is_scored_once(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(name: str) -> float:
+        scored.add(1)
+        return 0.9
+
+    monkeypatch.setattr(gender, "score_names", lambda model, names: names.select("first_name", F.udf(score, "double")("first_name").alias("p_female")))
+    names = spark.createDataFrame([("ANA",), ("LIA",)] * 50, "first_name string")
+    labels = spark.createDataFrame([("RUI", "M")], "first_name string, label string")
+    found = gender.name_genders(labels, gender.predict_gender(names, None))
+    assert rows(found) == {("ANA", "F", "model"), ("LIA", "F", "model"), ("RUI", "M", "label")} and scored.value == 2
+
+
 def test_changes_since_publication(spark):
     """Made-up revisions: article 2 moves to another state, 3 becomes a book, 4 becomes an article and 5 is late."""
     month = lambda m: dt.datetime(2024, m, 1)
