@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from participa import schemas
 from participa.operators import gender, indicators, revisions
+from participa.plans import repository
 from participa.plans.study import Study
 from participa.sources.tables import SourceTables
 
@@ -135,6 +137,23 @@ def test_each_name_is_scored_once(spark, monkeypatch):
     assert rows(found) == {("ANA", "F", "model"), ("LIA", "F", "model"), ("RUI", "M", "label")} and scored.value == 2
 
 
+def test_dashboard_reads_its_authors_once(spark, study, monkeypatch, tmp_path):
+    monkeypatch.setattr(gender, "train_gender_model", lambda *_: None)
+    monkeypatch.setattr(gender, "score_names", lambda model, names: names.selectExpr("*", "0.9D AS p_female"))
+    read, n = spark.sparkContext.accumulator(0), study.tables.authors.count()
+
+    def link(value: str | None) -> str | None:
+        read.add(1)
+        return value
+
+    authors = study.tables.authors.withColumn("link_type", F.udf(link)("link_type"))
+    monkeypatch.setattr(repository, "repository_tables", lambda *_: replace(study.tables, authors=authors))
+    stored = {r.indicator: r.n_rows for r in repository.refresh_dashboard(spark, "", study.tables.name_labels, str(tmp_path)).collect()}
+    assert stored.keys() == set(repository.DASHBOARD_INDICATORS) and read.value == n
+    shares = spark.read.parquet(f"{tmp_path}/female_share_by_state").select("uf", "n_female", "n_male", "n_unknown")
+    assert rows(shares) == {("PR", 7, 0, 0), ("BA", 1, 0, 1), ("AC", 0, 0, 0)}
+
+
 def test_changes_since_publication(spark):
     """Made-up revisions: article 2 moves to another state, 3 becomes a book, 4 becomes an article and 5 is late."""
     month = lambda m: dt.datetime(2024, m, 1)
