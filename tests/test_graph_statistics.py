@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from urllib.parse import urlparse
 
 import pytest
 
-from participa.operators import network
+from participa.operators import closeness, network
 from participa.operators.closeness import coauthor_closeness
 from participa.operators.communities import coauthor_communities, main_programs, modularity
+from participa.session import written
 
 SCHEMA = "production_id long, person_key string, program_id string, year int"
 
@@ -73,6 +76,26 @@ def test_closeness_with_small_sketches_stays_near(authorships, teams):
     assert all(abs(got[p] - want[p]) <= 0.6 * want[p] for p in want)
 
 
+def test_closeness_keeps_little_per_person(spark, monkeypatch):
+    # Made-up network: each of 3,000 persons has two of 80 articles, so that no two persons have the same ones.
+    pairs = list(combinations(range(80), 2))[:3000]
+    rows = [(article, f"p{i}", "P1", 2022) for i, both in enumerate(pairs) for article in both]
+    sizes = []
+
+    def measured(df, *name):
+        kept = written(df, *name)
+        sizes.append(sum(os.path.getsize(urlparse(file).path) for file in kept.inputFiles()))
+        return kept
+
+    monkeypatch.setattr(closeness, "written", measured)
+    got = {r.person_key: r.closeness for r in coauthor_closeness(spark.createDataFrame(rows, SCHEMA)).collect()}
+    near = neighbours({a: ("P1", [f"p{i}" for i, both in enumerate(pairs) if a in both]) for a in range(80)})
+    for person in ("p0", "p1500", "p2999"):
+        want = sum(1 / d for d in distances(near, person).values() if d) / (len(near) - 1)
+        assert math.isclose(got[person], want)
+    assert max(sizes) < 3000 * 1000
+
+
 def test_closeness_of_few_persons(spark, authorships):
     assert coauthor_closeness(authorships.where("false")).count() == 0
     assert [tuple(r) for r in coauthor_closeness(authorships.where("person_key = 'alone'")).collect()] == [("alone", 0.0)]
