@@ -207,3 +207,14 @@ def test_genders_follow_changed_tables(spark, study, monkeypatch, tmp_path):
     before = names()
     study.tables.authors.limit(1).selectExpr("* EXCEPT (author_name)", "'Eva Luz' AS author_name").write.mode("append").parquet(f"{tmp_path}/authors.parquet")
     assert names() == before | {"EVA"} != before
+
+
+def test_names_of_replaced_author_rows_have_genders(spark, monkeypatch):
+    # Made-up author whose given name was corrected in a later extract.
+    rows = [{"production_id": 1, "person_id": 7, "author_order": 1, "author_name": n, "extracted_at": dt.datetime(y, 1, 1)} for n, y in [("Eva Sá", 2024), ("Bia Sá", 2025)]]
+    made = {name: spark.createDataFrame(rows if name == "authors" else [], schema) for name, schema in schemas.TABLES.items()}
+    scores = [F.lit(0.9).alias("p_female"), F.lit("F").alias("predicted")]
+    monkeypatch.setattr(gender, "predict_gender", lambda names, model, threshold: names.select("first_name", *scores))
+    study = Study(spark, SourceTables(**made), model=PipelineModel([]))
+    assert {r.first_name for r in study.name_genders.collect()} == {"BIA", "EVA"}
+    assert [r.gender for r in study.as_of("2024-06-01").gendered_authors.collect()] == ["F"]
