@@ -172,7 +172,11 @@ def test_changes_since_publication(spark):
     def compare(time: str) -> set[tuple]:
         then = now.as_of(time)
         shares = indicators.female_share_by_state(then.authorships, now.articles_per_state)
-        return rows(revisions.changed_figures(now.articles_per_state, then.articles, now.articles, then.tables.productions, shares, now.shares_per_state))
+        found = rows(revisions.changed_figures(now.articles_per_state, then.articles, now.articles, then.tables.productions, shares, now.shares_per_state))
+        both = now.beside_earlier(time)
+        shares = [indicators.female_share_by_state(s.authorships, now.articles_per_state) for s in both]
+        assert rows(revisions.changed_figures(now.articles_per_state, both[1].articles, both[0].articles, then.tables.productions, shares[1], shares[0])) == found
+        return found
 
     assert compare("2024-03-01") == {
         ("PR", "SUL", 3, 2, 1, 0, 2, 2, 3, 1.0, 0.333333), ("SC", "SUL", 0, 2, 0, 2, 0, 0, 1, None, 1.0), ("RS", "SUL", 0, 0, 0, 0, 0, 0, 0, None, None)
@@ -182,6 +186,14 @@ def test_changes_since_publication(spark):
     }
 
 
+def test_only_authors_of_articles_are_compared(study):
+    ids = lambda df: sorted(r.production_id for r in df.select("production_id").collect())
+    assert ids(study.authors) == [1, 1, 2, 2, 2, 3, 3, 4, 4, 6]
+    assert ids(study.article_authors) == [1, 1, 2, 2, 2, 3, 3, 4, 4]
+    now, then = study.beside_earlier("2024-01-01")
+    assert ids(now.tables.authors) == [1, 1, 2, 2, 2, 3, 3, 4, 4] and ids(then.tables.authors) == []
+
+
 def test_best_of_several_models_is_chosen_and_saved(spark, tmp_path):
     """Made-up names whose last letter tells the gender, and a candidate that is too shallow to learn it."""
     stems = [a + b + c for a in "BDFGL" for b in "AEIOU" for c in "LMNRST"]
