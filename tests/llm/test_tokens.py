@@ -38,6 +38,16 @@ def test_pieces_give_the_ids_of_the_whole_text(name, prose):
         assert [np.frombuffer(t, "<u4").tolist() for t in encode(texts)] == expected
 
 
+def test_new_words_are_encoded_once_and_kept_words_stay(monkeypatch):
+    monkeypatch.setattr("participa.llm.tokenizing._MOST_PIECES", 3)
+    encode = CachedTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    learnt, learn = [], encode._learn
+    monkeypatch.setattr(encode, "_learn", lambda pieces: (learnt.append(set(pieces)), learn(pieces)))
+    for text in ("a b c d", "a b e", "a b f"):
+        encode([text])
+    assert learnt == [{"a", " b", " c", " d"}, {" e"}, {" f"}]
+
+
 def test_any_token_is_read_alone():
     ids = np.random.default_rng(1).choice([0, 255, 256, 65_535, 65_536, 2**31], 3000).astype(np.uint32)
     chunks, continues, counts = encode_levels(ids)
@@ -51,7 +61,14 @@ def test_files_hold_all_documents_in_order(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, start long").repartition(7)
     path = scratch_path(spark, "token-files")
     write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), 0)
-    found = sorted(read_token_files(spark, path).collect(), key=lambda r: r.start)
+    read = read_token_files(spark, path)
+    # Only the sizes of files are exchanged, however large the blocks are.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in read._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    found = sorted(read.collect(), key=lambda r: r.start)
     assert [r.doc_id for r in found] == sorted((r[0] for r in rows), key=lambda i: (i is not None, i))
     assert [r.start for r in found] == np.cumsum([0] + [r.n_tokens for r in found])[:-1].tolist()
     encode = reference("byte_bpe_50k.json").encode
